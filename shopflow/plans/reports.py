@@ -8,8 +8,6 @@ what they wrote.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,6 +124,9 @@ def daily_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.category_counts(_visits(spark, data_dir), ["date"])
 
 
+DEFAULT_RUN_ID = "adhoc"
+
+
 def top_categories(
     spark: SparkSession, data_dir: str, k: int = 10, task_id: str | None = None, jdbc_url: str | None = None
 ) -> DataFrame:
@@ -135,7 +136,7 @@ def top_categories(
     one transaction; otherwise to a Parquet result table in the run folder.
     The rows written are returned.
     """
-    run_id = task_id or uuid.uuid4().hex
+    run_id = task_id or DEFAULT_RUN_ID
     top = cat.top_categories(cat.category_counts(_visits(spark, data_dir)), k, run_id)
     if jdbc_url:
         sinks.append_jdbc(top, jdbc_url, "category_top")
@@ -198,13 +199,19 @@ def offline_report(spark: SparkSession, data_dir: str, result_path: str | None =
 WAREHOUSE_TABLES = ("user_visit_info", "user_info", "product_info", "city_info")
 
 
-def warehouse_load(spark: SparkSession, data_dir: str, database: str = "shopflow_warehouse") -> DataFrame:
+def warehouse_load(
+    spark: SparkSession, data_dir: str, database: str = "shopflow_warehouse", location: str | None = None
+) -> DataFrame:
     """Replace the four raw tables as managed tables of ``database``; rows written per table.
 
     Each table is read under its declared schema (a missing column or changed
     type fails the load), written unchanged to a staging table and swapped in.
-    The returned counts are read back from the managed tables.
+    A new database is placed at ``location`` (by default a fresh folder under
+    the shared checkpoint folder). The returned counts are read back from the
+    managed tables.
     """
+    folder = location or new_run_folder(spark, "warehouse")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{folder}'")
     for name in WAREHOUSE_TABLES:
         sinks.replace_managed_table(spark, read_table(spark, data_dir, name), database, name)
     counts = None
@@ -214,4 +221,3 @@ def warehouse_load(spark: SparkSession, data_dir: str, database: str = "shopflow
         )
         counts = one if counts is None else counts.unionByName(one)
     return counts
-
