@@ -30,6 +30,8 @@ _FRAGMENTS = {
     "task_visits": "_task_visits",
     "report_actions": "_report_actions",
     "session_touches": "_session_touches",
+    "stream_bans": "_stream_bans",
+    "admitted": "_admitted",
 }
 
 
