@@ -8,6 +8,7 @@ so written tables and stream checkpoints survive the loss of any executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,14 +19,20 @@ class NoCheckpointDir(RuntimeError):
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder of ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``)."""
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder of ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``).
+
+    Only a session with a local master and no such setting gets a folder of
+    its own, made here; on a cluster the setting is required.
+    """
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise NoCheckpointDir(
-            "set spark.checkpoint.dir to a shared folder; jobs write their tables under it"
-        )
+        if not sc.master.startswith("local"):
+            raise NoCheckpointDir(
+                "set spark.checkpoint.dir to a shared folder; jobs write their tables under it"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shopflow-"))
+        folder = sc.getCheckpointDir()
     return folder.rstrip("/")
 
 
