@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions.parsing import has_click, id_list, is_present
+from shopflow.functions.parsing import DIGITS_PATTERN, has_click, is_present
 
 
 def action_kind() -> Column:
@@ -35,22 +35,26 @@ def action_kind() -> Column:
     )
 
 
-def _report_categories() -> Column:
-    """Category ids a row counts under in the category report (click > pay > order)."""
-    return (
-        F.when(has_click(), F.array(F.col("click_category_id")))
-        .when(is_present("pay_category_ids"), id_list("pay_category_ids"))
-        .when(is_present("order_category_ids"), id_list("order_category_ids"))
-    )
+def _category_ids(visits: DataFrame, keep: Sequence, first: str, second: str) -> DataFrame:
+    """Explode each row to the category ids it counts under: ``*keep, category_id``.
 
-
-def _touched_categories() -> Column:
-    """Category ids a row touches in the top-sessions report (click > order > pay)."""
-    return (
-        F.when(has_click(), F.array(F.col("click_category_id")))
-        .when(is_present("order_category_ids"), id_list("order_category_ids"))
-        .when(is_present("pay_category_ids"), id_list("pay_category_ids"))
+    A click row gives its click category; otherwise the first present list of
+    ``first`` then ``second`` gives its ids (trimmed digit pieces, repeats kept).
+    The pieces are exploded before they are checked, so the parsing runs as
+    plain generated code rather than per-row array lambdas.
+    """
+    click = has_click()
+    pieces = (
+        F.when(click, F.array(F.lit(None).cast("string")))
+        .when(is_present(first), F.split(F.col(first), ","))
+        .when(is_present(second), F.split(F.col(second), ","))
+    )
+    exploded = visits.select(*keep, F.col("click_category_id"), F.explode(pieces).alias("_piece"))
+    piece = F.trim(F.col("_piece"))
+    category = F.when(has_click(), F.col("click_category_id")).otherwise(
+        F.when(piece.rlike(DIGITS_PATTERN), piece.try_cast("bigint"))
     )
+    return exploded.select(*keep, category.alias("category_id")).where(F.col("category_id").isNotNull())
 
 
 def daily_action_counts(visits: DataFrame) -> DataFrame:
@@ -68,8 +72,8 @@ def category_actions(visits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .when(is_present("pay_category_ids"), F.lit("pay"))
         .when(is_present("order_category_ids"), F.lit("order"))
     )
-    return visits.select(
-        *by, kind.alias("kind"), F.explode(_report_categories()).alias("category_id")
+    return _category_ids(
+        visits.withColumn("kind", kind), [*by, "kind"], "pay_category_ids", "order_category_ids"
     )
 
 
@@ -131,7 +135,7 @@ def top_categories_per_group(counts: DataFrame, by: Sequence[str], k: int = 10)
 def category_session_counts(visits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Touches per category and session: ``*by, category_id, session_id, touches``."""
     return (
-        visits.select(*by, "session_id", F.explode(_touched_categories()).alias("category_id"))
+        _category_ids(visits, [*by, "session_id"], "order_category_ids", "pay_category_ids")
         .groupBy(*by, "category_id", "session_id")
         .agg(F.count(F.lit(1)).alias("touches"))
         .select(*by, "category_id", "session_id", "touches")
@@ -156,20 +160,19 @@ def top_categories_by_total(totals: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def top_category_sessions(
-    visits: DataFrame, categories: int = 10, sessions: int = 10, by: Sequence[str] = ()
+def top_sessions_of_top_categories(
+    counts: DataFrame, categories: int = 10, sessions: int = 10, by: Sequence[str] = ()
 ) -> DataFrame:
-    """For the most touched categories, the sessions that touched each one most.
+    """From ``*by, category_id, session_id, touches``: the top sessions of the top categories.
 
     Output: ``*by, category_id, category_total, session_id, session_count, rank``.
     Sessions are ordered by touches descending, then session id in binary text
     order, so the result does not depend on partitioning. The category cut
-    keeps at most ``categories`` rows per group, which is what makes the join
-    back onto session counts a broadcast of bounded size. The per-category
+    keeps at most ``categories`` rows per group, so the join back onto the
+    session counts has a small side of bounded size. The per-category
     ``row_number() <= sessions`` filter becomes a group limit that runs before
     the shuffle, so a hot category ships at most ``sessions`` rows per task.
     """
-    counts = category_session_counts(visits, by)
     totals = category_totals(counts, by)
     if by:
         wc = Window.partitionBy(*by).orderBy(F.desc("category_total"), F.asc("category_id"))
@@ -191,3 +194,10 @@ def top_category_sessions(
             "rank",
         )
     )
+
+
+def top_category_sessions(
+    visits: DataFrame, categories: int = 10, sessions: int = 10, by: Sequence[str] = ()
+) -> DataFrame:
+    """For the most touched categories, the sessions that touched each one most."""
+    return top_sessions_of_top_categories(category_session_counts(visits, by), categories, sessions, by)

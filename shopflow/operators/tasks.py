@@ -3,10 +3,10 @@
 Each valid task selects visits by a date range and a user age range. Rather
 than running one job per task, the tasks are expanded to the dates they
 cover (clipped to the dates present in the visits) and equi-joined to the
-visits on the date key, then filtered on age. A visit is repeated once per
-task that selects it, which is the size of the per-task results anyway, and
-no visit-by-task nested loop is ever planned. Tasks without any date bound
-also take the visits whose date is missing or malformed.
+rows on the date key, then filtered on age. A row is repeated once per task
+that selects it, and no row-by-task nested loop is ever planned. Tasks
+without any date bound also take the visits whose date is missing or
+malformed.
 """
 
 from __future__ import annotations
@@ -14,13 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions.parsing import strict_date
+from shopflow.functions.parsing import strict_date, strict_time_ms
 from shopflow.operators.categories import (
     category_counts,
+    category_session_counts,
     top_categories_per_group,
-    top_category_sessions,
+    top_sessions_of_top_categories,
 )
-from shopflow.operators.sessions import session_distribution, session_stats
+from shopflow.operators.sessions import session_distribution
 from shopflow.schemas import VISIT_COLUMNS
 
 NO_DATE_KEY = ""
@@ -35,18 +36,20 @@ def valid_tasks(conditions: DataFrame) -> DataFrame:
     return conditions.where(F.col("valid")).drop("valid")
 
 
-def task_visits(visits: DataFrame, users: DataFrame, conditions: DataFrame) -> DataFrame:
-    """The 13 visit columns plus ``task_id``: each valid task's filtered visits.
+def attach_tasks(rows: DataFrame, users: DataFrame, conditions: DataFrame) -> DataFrame:
+    """``rows`` (which carry ``date`` and ``user_id``) repeated once per task selecting them.
 
-    ``conditions`` is the output of ``parse_job_conditions``. Visits join every
-    user row of their ``user_id`` (copies count again), and a NULL age fails
-    any present age bound, exactly as the single-task filter does.
+    ``conditions`` is the output of ``parse_job_conditions``. A row joins every
+    user row of its ``user_id`` (copies count again), and a NULL age fails any
+    present age bound, exactly as the single-task filter does. Adds
+    ``task_id``; the helper columns are dropped again.
     """
     tasks = valid_tasks(conditions)
-    dated = visits.withColumn("_vdate", strict_date("date"))
-    span = dated.agg(F.min("_vdate").alias("lo"), F.max("_vdate").alias("hi"))
-    lo = span.select("lo").scalar()
-    hi = span.select("hi").scalar()
+    dated = rows.withColumn("_vdate", strict_date("date"))
+    # one small aggregate gives the first and last valid visit date
+    first, last = dated.agg(F.min("_vdate"), F.max("_vdate")).first()
+    lo = F.lit(first).cast("date")
+    hi = F.lit(last).cast("date")
     start = F.greatest(F.coalesce(F.col("start_date"), lo), lo)
     stop = F.least(F.coalesce(F.col("end_date"), hi), hi)
     days = F.when(start <= stop, F.sequence(start, stop)).otherwise(F.array().cast("array<date>"))
@@ -59,18 +62,29 @@ def task_visits(visits: DataFrame, users: DataFrame, conditions: DataFrame) -> D
     task_keys = task_days.unionByName(undated)
 
     aged = dated.withColumn("_dkey", _date_key(F.col("_vdate"))).join(
-        users.select("user_id", "age"), "user_id", "inner"
+        users.select("user_id", F.col("age").alias("_age")), "user_id", "inner"
     )
-    age_ok = (F.col("start_age").isNull() | (F.col("age") >= F.col("start_age"))) & (
-        F.col("end_age").isNull() | (F.col("age") <= F.col("end_age"))
+    age_ok = (F.col("start_age").isNull() | (F.col("_age") >= F.col("start_age"))) & (
+        F.col("end_age").isNull() | (F.col("_age") <= F.col("end_age"))
     )
-    return aged.join(task_keys, "_dkey", "inner").where(age_ok).select("task_id", *VISIT_COLUMNS)
+    return aged.join(task_keys, "_dkey", "inner").where(age_ok).select("task_id", *rows.columns)
+
+
+def task_visits(visits: DataFrame, users: DataFrame, conditions: DataFrame) -> DataFrame:
+    """The 13 visit columns plus ``task_id``: each valid task's filtered visits."""
+    return attach_tasks(visits, users, conditions).select("task_id", *VISIT_COLUMNS)
+
+
+# The per-task reports below first aggregate the visits per (date, user) and
+# report keys. Whether a task selects a row depends only on its date and user,
+# so these partial aggregates are what gets repeated per task, not the visits.
 
 
-def filter_visits_per_task(task_rows: DataFrame, conditions: DataFrame) -> DataFrame:
+def filter_visits_per_task(visits: DataFrame, users: DataFrame, conditions: DataFrame) -> DataFrame:
     """``task_id, visits, sessions, users`` per valid task, zeros for tasks keeping nothing."""
-    sizes = task_rows.groupBy("task_id").agg(
-        F.count(F.lit(1)).alias("visits"),
+    partial = visits.groupBy("date", "user_id", "session_id").agg(F.count(F.lit(1)).alias("n"))
+    sizes = attach_tasks(partial, users, conditions).groupBy("task_id").agg(
+        F.sum("n").alias("visits"),
         F.count_distinct("session_id").alias("sessions"),
         F.count_distinct("user_id").alias("users"),
     )
@@ -85,19 +99,43 @@ def filter_visits_per_task(task_rows: DataFrame, conditions: DataFrame) -> DataF
     )
 
 
-def task_top_categories(task_rows: DataFrame, k: int = 10) -> DataFrame:
+def task_top_categories(visits: DataFrame, users: DataFrame, conditions: DataFrame, k: int = 10) -> DataFrame:
     """``task_id, rank, category_id, click_count, order_count, pay_count``: top ``k`` per task."""
-    return top_categories_per_group(category_counts(task_rows, ["task_id"]), ["task_id"], k)
+    counts = ["click_count", "order_count", "pay_count"]
+    partial = category_counts(visits, ["date", "user_id"])
+    per_task = attach_tasks(partial, users, conditions).groupBy("task_id", "category_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in counts]
+    )
+    return top_categories_per_group(per_task, ["task_id"], k)
 
 
 def task_session_distribution(
-    task_rows: DataFrame, max_ms: int = 10_000, max_steps: int = 5
+    visits: DataFrame, users: DataFrame, conditions: DataFrame, max_ms: int = 10_000, max_steps: int = 5
 ) -> DataFrame:
     """``task_id, metric, bucket, sessions, share`` over each task's own sessions."""
-    stats = session_stats(task_rows, ["task_id"])
+    ms = strict_time_ms("action_time")
+    partial = visits.groupBy("date", "user_id", "session_id").agg(
+        F.min(ms).alias("first_ms"), F.max(ms).alias("last_ms"), F.count(F.lit(1)).alias("n")
+    )
+    stats = (
+        attach_tasks(partial, users, conditions)
+        .groupBy("task_id", "session_id")
+        .agg(
+            F.coalesce(F.max("last_ms") - F.min("first_ms"), F.lit(0)).cast("bigint").alias("duration_ms"),
+            F.sum("n").cast("bigint").alias("steps"),
+        )
+    )
     return session_distribution(stats, ["task_id"], max_ms, max_steps)
 
 
-def offline_report(task_rows: DataFrame, categories: int = 10, sessions: int = 10) -> DataFrame:
+def offline_report(
+    visits: DataFrame, users: DataFrame, conditions: DataFrame, categories: int = 10, sessions: int = 10
+) -> DataFrame:
     """``task_id, category_id, category_total, session_id, session_count, rank`` per task."""
-    return top_category_sessions(task_rows, categories, sessions, ["task_id"])
+    partial = category_session_counts(visits, ["date", "user_id"])
+    counts = (
+        attach_tasks(partial, users, conditions)
+        .groupBy("task_id", "category_id", "session_id")
+        .agg(F.sum("touches").cast("bigint").alias("touches"))
+    )
+    return top_sessions_of_top_categories(counts, categories, sessions, ["task_id"])

@@ -26,11 +26,11 @@ def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "user_visit_info")
 
 
-def _task_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _task_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     visits = _visits(spark, data_dir)
     users = read_table(spark, data_dir, "user_info")
     conditions = _parse_conditions(read_table(spark, data_dir, "task_conditions"))
-    return tsk.task_visits(visits, users, conditions), conditions
+    return visits, users, conditions
 
 
 # --- visit filters and checks -------------------------------------------------
@@ -76,8 +76,7 @@ def parse_job_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_visits_per_task(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits, sessions and users kept by each valid task."""
-    rows, conditions = _task_rows(spark, data_dir)
-    return tsk.filter_visits_per_task(rows, conditions)
+    return tsk.filter_visits_per_task(*_task_inputs(spark, data_dir))
 
 
 # --- sessions ------------------------------------------------------------------
@@ -97,8 +96,7 @@ def session_distribution(
 
 def task_session_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session distribution of each valid task's visits."""
-    rows, _ = _task_rows(spark, data_dir)
-    return tsk.task_session_distribution(rows)
+    return tsk.task_session_distribution(*_task_inputs(spark, data_dir))
 
 
 def session_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,9 +146,8 @@ def top_categories(
 
 def task_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten categories of each valid task, stored under the task id."""
-    rows, _ = _task_rows(spark, data_dir)
     path = f"{new_run_folder(spark, 'task_top_categories')}/category_top"
-    sinks.write_keyed(tsk.task_top_categories(rows), path, ["task_id"])
+    sinks.write_keyed(tsk.task_top_categories(*_task_inputs(spark, data_dir)), path, ["task_id"])
     return spark.read.parquet(path).select(
         "task_id", "rank", "category_id", "click_count", "order_count", "pay_count"
     )
@@ -185,10 +182,10 @@ def offline_report(spark: SparkSession, data_dir: str, result_path: str | None =
     rerun of a task replaces its earlier rows and leaves other tasks alone.
     Invalid tasks are reported in a ``invalid_tasks`` table beside it.
     """
-    rows, conditions = _task_rows(spark, data_dir)
+    visits, users, conditions = _task_inputs(spark, data_dir)
     folder = result_path or new_run_folder(spark, "offline_report")
     sinks.write_table(conditions.where(~F.col("valid")).select("task_id"), f"{folder}/invalid_tasks")
-    sinks.write_keyed(tsk.offline_report(rows), f"{folder}/category_sessions", ["task_id"])
+    sinks.write_keyed(tsk.offline_report(visits, users, conditions), f"{folder}/category_sessions", ["task_id"])
     return spark.read.parquet(f"{folder}/category_sessions").select(
         "task_id", "category_id", "category_total", "session_id", "session_count", "rank"
     )

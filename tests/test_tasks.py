@@ -62,13 +62,12 @@ def test_task_visits_equal_one_filter_per_task(spark):
 
 def test_per_task_reports(spark):
     visits, users, conds = visits_df(spark), users_df(spark), conditions(spark)
-    task_rows = tsk.task_visits(visits, users, conds)
-    sizes = {r["task_id"]: tuple(r)[1:] for r in tsk.filter_visits_per_task(task_rows, conds).collect()}
+    sizes = {r["task_id"]: tuple(r)[1:] for r in tsk.filter_visits_per_task(visits, users, conds).collect()}
     assert sizes["t1"] == (11, 2, 2)
     assert sizes["t5"] == (0, 0, 0)
     assert set(sizes) == {"t1", "t2", "t3", "t4", "t5"}
     one = filter_visits(visits, users, "2018-11-26", "2018-11-27", 20, 50)
-    report = tsk.offline_report(task_rows).where("task_id = 't1'").drop("task_id")
+    report = tsk.offline_report(visits, users, conds).where("task_id = 't1'").drop("task_id")
     assert rows(report) == rows(cat.top_category_sessions(one))
-    top = tsk.task_top_categories(task_rows).where("task_id = 't1'").drop("task_id")
+    top = tsk.task_top_categories(visits, users, conds).where("task_id = 't1'").drop("task_id")
     assert rows(top) == rows(cat.top_categories(cat.category_counts(one)).drop("task_id"))
