@@ -29,7 +29,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -77,11 +77,14 @@ def read_before(spark: SparkSession, path: str, batch_id: int | None = None) ->
 
 
 def latest_versions(df: DataFrame, scope: list[str]) -> DataFrame:
-    """Rows of the latest ``batch_id`` within each ``scope`` (the whole table if empty)."""
-    w = Window.partitionBy(*scope) if scope else Window.partitionBy(F.lit(0))
-    return df.withColumn("_latest", F.max("batch_id").over(w)).where(
-        F.col("batch_id") == F.col("_latest")
-    ).drop("_latest", "batch_id")
+    """Rows of the latest ``batch_id`` within each ``scope`` (the whole table if empty).
+
+    The latest id per scope is a partial aggregate (one row per scope value),
+    and the rows are kept by a semi join against it, so no task holds all
+    versions of one scope value.
+    """
+    latest = df.groupBy(*scope).agg(F.max("batch_id").alias("batch_id"))
+    return df.join(latest, [*scope, "batch_id"], "left_semi").drop("batch_id")
 
 
 class AdStream:
