@@ -14,7 +14,10 @@ value``) and hands each micro-batch to :meth:`AdStream.process_batch`, which
 
 Every table is written with dynamic partition overwrite of its
 ``batch_id`` partition, and every read of earlier state takes only
-``batch_id < N``. A replayed micro-batch therefore replaces its own first
+``batch_id < N``. The count increments are also partitioned by day (of the
+click, or of the minute), and a micro-batch reads only the days its own
+clicks fall on (for the trend, the days of the hour before its latest
+click), so the work per micro-batch does not grow with the stream's age. A replayed micro-batch therefore replaces its own first
 attempt and never sees it, so a restart from the checkpoint neither loses
 nor double-counts a batch. A ban records the arrival batch that tripped it,
 so an arrival batch split over two micro-batches is still treated as one.
@@ -76,6 +79,19 @@ def read_before(spark: SparkSession, path: str, batch_id: int | None = None) ->
     return df if batch_id is None else df.where(F.col("batch_id") < batch_id)
 
 
+def _read_deltas(spark: SparkSession, path: str) -> DataFrame:
+    """A delta table partitioned by ``day`` and ``batch_id``, with ``day`` read back as a date."""
+    return spark.read.parquet(path).withColumn("day", F.col("day").cast("date"))
+
+
+def _day_span(clicks: DataFrame):
+    """Predicate on ``day`` covering the days of ``clicks`` (a range, so partitions prune)."""
+    span = clicks.agg(F.min("day"), F.max("day")).first()
+    if span[0] is None:
+        return F.lit(False)
+    return F.col("day").between(span[0], span[1])
+
+
 def latest_versions(df: DataFrame, scope: list[str]) -> DataFrame:
     """Rows of the latest ``batch_id`` within each ``scope`` (the whole table if empty).
 
@@ -127,9 +143,11 @@ class AdStream:
             earlier_counts = read_before(spark, t.path("user_ad_counts"), batch_id)
             prior = None
             if earlier_counts is not None:
+                earlier_counts = earlier_counts.withColumn("day", F.col("day").cast("date"))
                 keys = clicks.select("day", "ad_id", "user_id").distinct()
                 prior = (
-                    earlier_counts.join(keys, ["day", "ad_id", "user_id"], "left_semi")
+                    earlier_counts.where(_day_span(clicks))
+                    .join(keys, ["day", "ad_id", "user_id"], "left_semi")
                     .groupBy("day", "ad_id", "user_id")
                     .agg(F.sum("clicks").alias("clicks"))
                 )
@@ -147,7 +165,7 @@ class AdStream:
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
         sinks.write_keyed(admitted.select(*AD_CLICK_COLUMNS, "arrival_ts", "batch", tag), t.path("admitted"), ["batch_id"])
         sinks.write_keyed(
-            ads.daily_user_ad_clicks(admitted).select("*", tag), t.path("user_ad_counts"), ["batch_id"]
+            ads.daily_user_ad_clicks(admitted).select("*", tag), t.path("user_ad_counts"), ["day", "batch_id"]
         )
         sinks.write_keyed(
             new_bans.select(
@@ -156,21 +174,36 @@ class AdStream:
             t.path("bans"),
             ["batch_id"],
         )
-        sinks.write_keyed(city_ad_deltas(admitted, self.batch_seconds).select("*", tag), t.path("city_deltas"), ["batch_id"])
-        sinks.write_keyed(ads.ad_minute_clicks(admitted).select("*", tag), t.path("minute_deltas"), ["batch_id"])
+        sinks.write_keyed(
+            city_ad_deltas(admitted, self.batch_seconds).select("*", tag), t.path("city_deltas"), ["day", "batch_id"]
+        )
+        minute_counts = ads.ad_minute_clicks(admitted).withColumn("day", F.to_date("minute"))
+        sinks.write_keyed(minute_counts.select("*", tag), t.path("minute_deltas"), ["day", "batch_id"])
 
-        if not admitted.take(1):
+        # one small aggregate: the batch's day span and latest minute (all NULL if nothing was admitted)
+        span = admitted.agg(F.min("day"), F.max("day"), F.max(ads.minute_of(F.col("ts")))).first()
+        if span[0] is None:
             return
+        first_day, last_day, last_minute = span
         upto = F.col("batch_id") <= batch_id
         touched = admitted.select("day").distinct()
-        city = spark.read.parquet(t.path("city_deltas")).where(upto).join(touched, "day", "left_semi")
+        city = (
+            _read_deltas(spark, t.path("city_deltas"))
+            .where(upto & F.col("day").between(first_day, last_day))
+            .join(touched, "day", "left_semi")
+        )
         totals = city.groupBy("day", "area", "city", "ad_id").agg(F.sum("clicks").cast("bigint").alias("clicks"))
         sinks.write_keyed(totals.select("*", tag), t.path("city_totals"), ["batch_id"])
         area = totals.groupBy("day", "area", "ad_id").agg(F.sum("clicks").cast("bigint").alias("clicks"))
         top = ads.top_area_ads_json(ads.top_area_ads(area, self.top_k))
         sinks.write_keyed(top.select("*", tag), t.path("top_area_ads"), ["batch_id"])
 
-        minutes = spark.read.parquet(t.path("minute_deltas")).where(upto)
+        # the trend ends at the latest admitted minute, which is at or after this
+        # batch's latest minute; earlier minutes than an hour before it never count
+        since = F.lit(last_minute) - F.expr(f"INTERVAL {self.trend_minutes - 1} MINUTES")
+        minutes = _read_deltas(spark, t.path("minute_deltas")).where(
+            upto & (F.col("day") >= F.to_date(since)) & (F.col("minute") >= since)
+        )
         per_minute = minutes.groupBy("ad_id", "minute").agg(F.sum("clicks").cast("bigint").alias("clicks"))
         trend = ads.ad_trend_json(ads.ad_trend(per_minute, None, self.trend_minutes))
         sinks.write_keyed(trend.select("*", tag), t.path("ad_trend"), ["batch_id"])
@@ -205,11 +238,13 @@ class AdStream:
         return blacklist_table(self.blacklist, bans.select("user_id", "ban_batch"), self.batch_seconds)
 
     def user_ad_counts(self) -> DataFrame:
-        deltas = self.spark.read.parquet(self.tables.path("user_ad_counts"))
+        deltas = _read_deltas(self.spark, self.tables.path("user_ad_counts"))
         return deltas.groupBy("day", "ad_id", "user_id").agg(F.sum("clicks").cast("bigint").alias("clicks"))
 
     def city_ad_deltas(self) -> DataFrame:
-        return self.spark.read.parquet(self.tables.path("city_deltas")).drop("batch_id")
+        return _read_deltas(self.spark, self.tables.path("city_deltas")).select(
+            "batch_start", "day", "area", "city", "ad_id", "clicks"
+        )
 
     def city_ad_totals(self) -> DataFrame:
         versions = self.spark.read.parquet(self.tables.path("city_totals"))
