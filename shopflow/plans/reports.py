@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import categories as cat
+from shopflow.operators import pages as pg
+from shopflow.operators import products as prd
 from shopflow.operators import sessions as ses
 from shopflow.operators import tasks as tsk
 from shopflow.operators import visits as vis
@@ -79,6 +81,24 @@ def filter_visits_per_task(spark: SparkSession, data_dir: str) -> DataFrame:
     return tsk.filter_visits_per_task(*_task_inputs(spark, data_dir))
 
 
+# --- pages and products ----------------------------------------------------------
+
+
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page-to-page transitions inside sessions, with their conversion rate."""
+    return pg.page_transitions(_visits(spark, data_dir))
+
+
+def area_top_products(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` most clicked products of each area, with name and sales channel."""
+    return prd.area_top_products(
+        _visits(spark, data_dir),
+        read_table(spark, data_dir, "city_info"),
+        read_table(spark, data_dir, "product_info"),
+        k,
+    )
+
+
 # --- sessions ------------------------------------------------------------------
 
 
