@@ -1,4 +1,4 @@
-"""Made-up ad-log messages, their arrival batches, and a reference loop in plain Python."""
+"""Made-up ad-log messages, their arrival batches, and the blacklist loop written as a plain Python loop."""
 
 import datetime as dt
 import os
