@@ -30,6 +30,7 @@ current table is, per key scope, the rows of the latest version.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,12 +85,20 @@ def _read_deltas(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).withColumn("day", F.col("day").cast("date"))
 
 
-def _day_span(clicks: DataFrame):
-    """Predicate on ``day`` covering the days of ``clicks`` (a range, so partitions prune)."""
-    span = clicks.agg(F.min("day"), F.max("day")).first()
-    if span[0] is None:
-        return F.lit(False)
-    return F.col("day").between(span[0], span[1])
+def read_days(spark: SparkSession, path: str, days) -> DataFrame | None:
+    """The ``days`` of a ``day``/``batch_id``-partitioned table, or None if it holds none of them.
+
+    The path names the day folders directly (a glob over the given days), so
+    only those folders are listed, not the whole history of the table.
+    """
+    if not days:
+        return None
+    pattern = f"{path}/day={{{','.join(sorted(d.isoformat() for d in days))}}}"
+    try:
+        df = spark.read.option("basePath", path).parquet(pattern)
+    except AnalysisException:
+        return None
+    return df.withColumn("day", F.col("day").cast("date"))
 
 
 def latest_versions(df: DataFrame, scope: list[str]) -> DataFrame:
@@ -140,13 +149,14 @@ class AdStream:
             earlier_bans = read_before(spark, t.path("bans"), batch_id)
             if earlier_bans is not None:
                 bans = bans.unionByName(earlier_bans.select("user_id", "ban_batch"))
-            earlier_counts = read_before(spark, t.path("user_ad_counts"), batch_id)
+            # the days of this micro-batch: a handful of values, read once
+            (days,) = clicks.agg(F.collect_set("day")).first()
+            earlier_counts = read_days(spark, t.path("user_ad_counts"), days)
             prior = None
             if earlier_counts is not None:
-                earlier_counts = earlier_counts.withColumn("day", F.col("day").cast("date"))
                 keys = clicks.select("day", "ad_id", "user_id").distinct()
                 prior = (
-                    earlier_counts.where(_day_span(clicks))
+                    earlier_counts.where(F.col("batch_id") < batch_id)
                     .join(keys, ["day", "ad_id", "user_id"], "left_semi")
                     .groupBy("day", "ad_id", "user_id")
                     .agg(F.sum("clicks").alias("clicks"))
@@ -180,18 +190,17 @@ class AdStream:
         minute_counts = ads.ad_minute_clicks(admitted).withColumn("day", F.to_date("minute"))
         sinks.write_keyed(minute_counts.select("*", tag), t.path("minute_deltas"), ["day", "batch_id"])
 
-        # one small aggregate: the batch's day span and latest minute (all NULL if nothing was admitted)
-        span = admitted.agg(F.min("day"), F.max("day"), F.max(ads.minute_of(F.col("ts")))).first()
-        if span[0] is None:
+        # one small aggregate: the admitted days, the latest minute, and the days
+        # of the hour up to it (no days if nothing was admitted)
+        last = F.max(ads.minute_of(F.col("ts")))
+        hour_before = last - F.expr(f"INTERVAL {self.trend_minutes - 1} MINUTES")
+        days, last_minute, since_day, last_day = admitted.agg(
+            F.collect_set("day"), last, F.to_date(hour_before), F.to_date(last)
+        ).first()
+        if not days:
             return
-        first_day, last_day, last_minute = span
         upto = F.col("batch_id") <= batch_id
-        touched = admitted.select("day").distinct()
-        city = (
-            _read_deltas(spark, t.path("city_deltas"))
-            .where(upto & F.col("day").between(first_day, last_day))
-            .join(touched, "day", "left_semi")
-        )
+        city = read_days(spark, t.path("city_deltas"), days).where(upto)
         totals = city.groupBy("day", "area", "city", "ad_id").agg(F.sum("clicks").cast("bigint").alias("clicks"))
         sinks.write_keyed(totals.select("*", tag), t.path("city_totals"), ["batch_id"])
         area = totals.groupBy("day", "area", "ad_id").agg(F.sum("clicks").cast("bigint").alias("clicks"))
@@ -201,9 +210,8 @@ class AdStream:
         # the trend ends at the latest admitted minute, which is at or after this
         # batch's latest minute; earlier minutes than an hour before it never count
         since = F.lit(last_minute) - F.expr(f"INTERVAL {self.trend_minutes - 1} MINUTES")
-        minutes = _read_deltas(spark, t.path("minute_deltas")).where(
-            upto & (F.col("day") >= F.to_date(since)) & (F.col("minute") >= since)
-        )
+        trend_days = [since_day + dt.timedelta(days=i) for i in range((last_day - since_day).days + 1)]
+        minutes = read_days(spark, t.path("minute_deltas"), trend_days).where(upto & (F.col("minute") >= since))
         per_minute = minutes.groupBy("ad_id", "minute").agg(F.sum("clicks").cast("bigint").alias("clicks"))
         trend = ads.ad_trend_json(ads.ad_trend(per_minute, None, self.trend_minutes))
         sinks.write_keyed(trend.select("*", tag), t.path("ad_trend"), ["batch_id"])

@@ -4,6 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from shopflow.operators import ads
 from shopflow.operators.ads import parse_ad_log
 from shopflow.operators.blacklist import admit_clicks, arrival_batch, initial_bans
 from shopflow.schemas import AD_BLACKLIST, AD_LOG
@@ -108,6 +109,13 @@ def test_stream_equals_loop_for_any_micro_batches(spark, scratch, seed):
     expected_admitted, expected_bans = simulate(data, {"u6"}, threshold=6)
     assert {r[0] for r in stream.admitted_clicks().select("log_id").collect()} == expected_admitted
     assert {r[0] for r in stream.blacklist_now().collect()} == set(expected_bans) | {"u6"}
+    # the kept tables, built batch by batch from day-pruned reads, equal one pass over all admitted clicks
+    admitted = stream.admitted_clicks()
+    assert rows(stream.city_ad_totals()) == rows(ads.daily_city_ad_clicks(admitted))
+    area = ads.daily_area_ad_clicks(admitted)
+    assert rows(stream.top_area_ads()) == rows(ads.top_area_ads_json(ads.top_area_ads(area, 3)))
+    assert rows(stream.ad_trend()) == rows(ads.ad_trend_json(ads.ad_trend(ads.ad_minute_clicks(admitted))))
+    assert rows(stream.user_ad_counts()) == rows(ads.daily_user_ad_clicks(admitted))
 
 
 def test_restart_and_replayed_batch_change_nothing(spark, scratch):
