@@ -12,6 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopflow.session import new_run_folder
+
 
 def write_keyed(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Write ``df`` partitioned by ``keys``, replacing only the partitions it holds."""
@@ -60,3 +62,20 @@ def replace_managed_table(spark: SparkSession, df: DataFrame, database: str, nam
     df.write.mode("errorifexists").format("parquet").saveAsTable(f"`{database}`.`{staging}`")
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
     spark.sql(f"ALTER TABLE `{database}`.`{staging}` RENAME TO `{database}`.`{name}`")
+
+
+def console_stream(df: DataFrame, rows: int = 10, trigger: dict | None = None):
+    """Print each micro-batch's first ``rows`` rows of a streaming DataFrame; returns the query.
+
+    For watching a stream by hand. Its checkpoint goes to a fresh folder under
+    the shared checkpoint folder, like every other stream's.
+    """
+    writer = (
+        df.writeStream.format("console")
+        .option("numRows", rows)
+        .option("truncate", "false")
+        .option("checkpointLocation", f"{new_run_folder(df.sparkSession, 'console')}/checkpoint")
+    )
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()

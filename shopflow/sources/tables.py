@@ -41,3 +41,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` and enforce its declared schema."""
     df = spark.read.parquet(table_path(data_dir, name))
     return check_schema(df, TABLES[name], name)
+
+
+def read_catalog_table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """Read managed table ``database.name`` and enforce the declared schema of ``name``."""
+    return check_schema(spark.table(f"`{database}`.`{name}`"), TABLES[name], f"{database}.{name}")
