@@ -40,12 +40,15 @@ from pyspark.sql.utils import AnalysisException
 from shopflow.operators import ads
 from shopflow.operators.blacklist import (
     BATCH_SECONDS,
-    admit_clicks,
+    admitted_clicks,
     arrival_batch,
+    ban_batches,
     batch_start,
     blacklist_table,
     city_ad_deltas,
     initial_bans,
+    new_bans_of,
+    open_clicks,
 )
 from shopflow.schemas import AD_CLICK_COLUMNS
 from shopflow.sources import sinks
@@ -161,12 +164,15 @@ class AdStream:
                     .groupBy("day", "ad_id", "user_id")
                     .agg(F.sum("clicks").alias("clicks"))
                 )
-            admitted, new_bans = admit_clicks(clicks, bans, prior, self.threshold)
-            admitted = admitted.persist()
+            # the ban batches are computed once and feed both the admitted clicks and the new bans
+            candidates = open_clicks(clicks, bans)
+            crossings = ban_batches(candidates, prior, self.threshold).persist()
+            admitted = admitted_clicks(candidates, crossings).persist()
             try:
-                self._write_batch(admitted, new_bans, batch_id)
+                self._write_batch(admitted, new_bans_of(crossings, bans), batch_id)
             finally:
                 admitted.unpersist()
+                crossings.unpersist()
         finally:
             classified.unpersist()
 
@@ -201,11 +207,16 @@ class AdStream:
             return
         upto = F.col("batch_id") <= batch_id
         city = read_days(spark, t.path("city_deltas"), days).where(upto)
-        totals = city.groupBy("day", "area", "city", "ad_id").agg(F.sum("clicks").cast("bigint").alias("clicks"))
-        sinks.write_keyed(totals.select("*", tag), t.path("city_totals"), ["batch_id"])
-        area = totals.groupBy("day", "area", "ad_id").agg(F.sum("clicks").cast("bigint").alias("clicks"))
-        top = ads.top_area_ads_json(ads.top_area_ads(area, self.top_k))
-        sinks.write_keyed(top.select("*", tag), t.path("top_area_ads"), ["batch_id"])
+        totals = (
+            city.groupBy("day", "area", "city", "ad_id").agg(F.sum("clicks").cast("bigint").alias("clicks")).persist()
+        )
+        try:
+            sinks.write_keyed(totals.select("*", tag), t.path("city_totals"), ["batch_id"])
+            area = totals.groupBy("day", "area", "ad_id").agg(F.sum("clicks").cast("bigint").alias("clicks"))
+            top = ads.top_area_ads_json(ads.top_area_ads(area, self.top_k))
+            sinks.write_keyed(top.select("*", tag), t.path("top_area_ads"), ["batch_id"])
+        finally:
+            totals.unpersist()
 
         # the trend ends at the latest admitted minute, which is at or after this
         # batch's latest minute; earlier minutes than an hour before it never count
