@@ -51,6 +51,10 @@ def build_session(master: str = "local[*]", app: str = "shopflow", shuffle_parti
 
     Adaptive execution re-plans joins and coalesces or splits shuffle
     partitions at run time (including skewed join partitions); the UI is off.
+    On a cluster, set ``shuffle_partitions`` to about the largest shuffle's
+    size over 128 MB (thousands at 100 TB): adaptive execution merges the
+    partitions that turn out small, toward the same 128 MB, and file scans
+    split input into 128 MB partitions, so each task's share fits in memory.
     """
     return (
         SparkSession.builder.master(master)
@@ -58,6 +62,8 @@ def build_session(master: str = "local[*]", app: str = "shopflow", shuffle_parti
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
+        .config("spark.sql.files.maxPartitionBytes", "128m")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")

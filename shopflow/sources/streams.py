@@ -14,20 +14,28 @@ from pyspark.sql import functions as F
 
 
 def kafka_messages(
-    spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest"
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    starting_offsets: str = "latest",
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """``log_id, arrival_ts, value`` from a Kafka topic; offsets are kept in the query checkpoint.
 
     ``log_id`` is derived from the partition and offset, which identify a
-    message uniquely within the topic.
+    message uniquely within the topic. ``max_offsets_per_trigger`` bounds a
+    micro-batch, and with it the rows one key can bring to a stateful step,
+    when the stream catches up on a backlog.
     """
-    raw = (
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .load()
     )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
+    raw = reader.load()
     return raw.select(
         (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")).alias("log_id"),
         F.col("timestamp").alias("arrival_ts"),
