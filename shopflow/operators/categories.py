@@ -201,3 +201,52 @@ def top_category_sessions(
 ) -> DataFrame:
     """For the most touched categories, the sessions that touched each one most."""
     return top_sessions_of_top_categories(category_session_counts(visits, by), categories, sessions, by)
+
+
+def _listed_ids(visits: DataFrame, column: str) -> DataFrame:
+    """``session_id, category_id`` for each valid id in the comma list ``column``."""
+    piece = F.trim(F.col("_piece"))
+    return (
+        visits.where(is_present(column))
+        .select("session_id", F.explode(F.split(F.col(column), ",")).alias("_piece"))
+        .select("session_id", F.when(piece.rlike(DIGITS_PATTERN), piece.try_cast("bigint")).alias("category_id"))
+        .where(F.col("category_id").isNotNull())
+    )
+
+
+def category_conversion(visits: DataFrame) -> DataFrame:
+    """Per category, sessions that clicked, ordered and paid it, and the click-to-order and click-to-pay shares.
+
+    Output: ``category_id, clicked_sessions, ordered_sessions, paid_sessions,
+    click_to_order, click_to_pay``. Each signal is read from its own column
+    (a row with a click and an order list counts for both). ``click_to_order``
+    is the share of the category's clicking sessions that also ordered it,
+    NULL when no session clicked it. Signals are first reduced to one row per
+    (category, session), a partial aggregate, so a hot category or session
+    costs one row per task before the shuffle.
+    """
+    clicks = visits.where(has_click()).select("session_id", F.col("click_category_id").alias("category_id"))
+    signals = (
+        clicks.withColumn("kind", F.lit(1))
+        .unionByName(_listed_ids(visits, "order_category_ids").withColumn("kind", F.lit(2)))
+        .unionByName(_listed_ids(visits, "pay_category_ids").withColumn("kind", F.lit(3)))
+    )
+    per_session = signals.groupBy("category_id", "session_id").agg(
+        *[F.max((F.col("kind") == k).cast("int")).alias(name) for k, name in ((1, "c"), (2, "o"), (3, "p"))]
+    )
+    counted = per_session.groupBy("category_id").agg(
+        F.sum("c").cast("bigint").alias("clicked_sessions"),
+        F.sum("o").cast("bigint").alias("ordered_sessions"),
+        F.sum("p").cast("bigint").alias("paid_sessions"),
+        F.sum(F.col("c") * F.col("o")).cast("bigint").alias("_co"),
+        F.sum(F.col("c") * F.col("p")).cast("bigint").alias("_cp"),
+    )
+    clicked = F.col("clicked_sessions")
+    return counted.select(
+        "category_id",
+        "clicked_sessions",
+        "ordered_sessions",
+        "paid_sessions",
+        F.when(clicked > 0, F.col("_co") / clicked).alias("click_to_order"),
+        F.when(clicked > 0, F.col("_cp") / clicked).alias("click_to_pay"),
+    )

@@ -84,6 +84,11 @@ def filter_visits_per_task(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- pages and products ----------------------------------------------------------
 
 
+def category_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, sessions that clicked, ordered and paid it, with click-to-order and click-to-pay shares."""
+    return cat.category_conversion(_visits(spark, data_dir))
+
+
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page-to-page transitions inside sessions, with their conversion rate."""
     return pg.page_transitions(_visits(spark, data_dir))

@@ -138,3 +138,17 @@ def test_user_conflicts(spark):
     copies = users.where("user_id = 1")
     got = rows(user_info_conflicts(users.unionByName(changed).unionByName(copies).unionByName(copies)))
     assert got == [(1, 3, 1), (2, 2, 2)]
+
+
+def test_category_conversion_hand_worked(spark):
+    got = rows(cat.category_conversion(visits_df(spark)))
+    # category 1: four clicking sessions, one of which (s1) also ordered it;
+    # 3: clicked and paid in s_2; 4, 5 and 9 only ordered, so no share exists
+    assert got == [
+        (1, 4, 1, 0, 0.25, 0.0),
+        (2, 2, 1, 1, 0.5, 0.5),
+        (3, 1, 0, 1, 0.0, 1.0),
+        (4, 0, 1, 0, None, None),
+        (5, 0, 1, 0, None, None),
+        (9, 0, 1, 0, None, None),
+    ]
