@@ -17,7 +17,7 @@ from shopflow.operators import ads
 from shopflow.operators.blacklist import arrival_window_trend, blacklist_effect_daily as _effect
 from shopflow.schemas import AD_CLICK, TABLES
 from shopflow.session import new_run_folder, use_utc
-from shopflow.sources.tables import read_table
+from shopflow.sources.tables import read_table, table_path
 from shopflow.streaming.ad_stream import AdStream
 from shopflow.streaming.city_totals import WatermarkedCityTotals
 from shopflow.streaming.ingest import AdLogIngest
@@ -29,16 +29,19 @@ AVAILABLE_NOW = {"availableNow": True}
 def replay(spark: SparkSession, data_dir: str, table: str, files_per_trigger: int = 1) -> DataFrame:
     """A file stream over ``<data_dir>/<table>.parquet`` with the table's declared schema.
 
-    The stored schema is checked first, so a changed column type fails the job
-    instead of streaming NULLs.
+    The table may be one Parquet file or a folder of part files; a folder is
+    streamed ``files_per_trigger`` files per micro-batch, which bounds the
+    size of each micro-batch. The stored schema is checked first, so a
+    changed column type fails the job instead of streaming NULLs.
     """
-    read_table(spark, data_dir, table)
-    return (
-        spark.readStream.schema(TABLES[table])
-        .option("pathGlobFilter", f"{table}.parquet")
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(data_dir)
-    )
+    stored = read_table(spark, data_dir, table)
+    path = table_path(data_dir, table)
+    files = stored.inputFiles()
+    one_file = len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").rsplit("/", 1)[-1])
+    reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_trigger)
+    if one_file:
+        return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
+    return reader.parquet(path)
 
 
 def _run(query) -> None:

@@ -1,6 +1,8 @@
 import datetime as dt
 import random
+import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -136,3 +138,20 @@ def test_restart_and_replayed_batch_change_nothing(spark, scratch):
     stream.process_batch(last, 2)
     assert rows(stream.user_ad_counts()) == before
     assert {r[0] for r in stream.admitted_clicks().select("log_id").collect()} == expected_admitted
+
+
+def test_log_stored_as_a_folder_streams_in_several_micro_batches(spark, data_root, scratch):
+    from shopflow.plans import streams
+
+    source = f"{data_root}/sf0.01"
+    log = pq.read_table(f"{source}/ad_log.parquet").to_pylist()
+    log.sort(key=lambda r: (r["arrival_ts"], r["log_id"]))
+    data = [(r["log_id"], r["arrival_ts"], r["value"]) for r in log]
+    quarter = len(data) // 4 + 1
+    write_files(f"{scratch}/tables/ad_log.parquet", data, [range(i, min(i + quarter, len(data))) for i in range(0, len(data), quarter)])
+    shutil.copy(f"{source}/ad_blacklist.parquet", f"{scratch}/tables/ad_blacklist.parquet")
+    stream = streams.run_ad_stream(spark, f"{scratch}/tables")
+    micro_batches = spark.read.parquet(stream.tables.path("admitted")).select("batch_id").distinct().count()
+    assert micro_batches == 4
+    whole = streams.ad_click_stream(spark, source)
+    assert rows(stream.admitted_clicks()) == rows(whole)
