@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions.parsing import strict_time_ms
+from shopflow.functions.parsing import strict_date, strict_time_ms
 
 DURATION_LABELS = ("visit_less_{limit}", "visit_than_{limit}")
 STEP_LABELS = ("step_less_{limit}", "step_than_{limit}")
@@ -85,3 +85,29 @@ def session_duration_quantiles(
         F.col("q.duration_ms").cast("bigint").alias("duration_ms"),
         F.col("q.steps").cast("bigint").alias("steps"),
     )
+
+
+def daily_session_depth(visits: DataFrame) -> DataFrame:
+    """``day, pages, sessions, share``: sessions per day by the number of distinct pages they viewed.
+
+    A session counts on each day it has rows (by the visit's ``date``, read
+    strictly; rows without a valid date are left out), with the distinct
+    pages of that day. ``share`` divides by the day's sessions. The distinct
+    pages come from a partial aggregate on (day, session, page) first, so a
+    long session costs one row per page and task before the shuffle.
+    """
+    day = strict_date("date")
+    pages = (
+        visits.select(day.alias("day"), "session_id", "page_id")
+        .where(F.col("day").isNotNull())
+        .distinct()
+        .groupBy("day", "session_id")
+        .agg(F.count("page_id").cast("bigint").alias("pages"))
+    )
+    counted = pages.groupBy("day", "pages").agg(F.count(F.lit(1)).cast("bigint").alias("sessions"))
+    return counted.select(
+        "day",
+        "pages",
+        "sessions",
+        (F.col("sessions") / F.sum("sessions").over(Window.partitionBy("day"))).alias("share"),
+    )

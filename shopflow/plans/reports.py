@@ -124,6 +124,11 @@ def task_session_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return tsk.task_session_distribution(*_task_inputs(spark, data_dir))
 
 
+def daily_session_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per day by the number of distinct pages they viewed that day."""
+    return ses.daily_session_depth(_visits(spark, data_dir))
+
+
 def session_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentiles of session duration and steps."""
     return ses.session_duration_quantiles(ses.session_stats(_visits(spark, data_dir)))

@@ -1,6 +1,7 @@
 """Page transitions and area top products on hand-made rows, and against a plain loop."""
 
 import collections
+import datetime as dt
 import random
 
 from shopflow.operators import pages, products
@@ -93,3 +94,20 @@ def test_area_top_products(spark):
         ("North", 3, 6, "desk", None, 2),  # 6 and 8 tie at 2; malformed channel JSON reads as NULL
         ("South", 1, 4, "cup", None, 1),
     ]
+
+
+def test_daily_session_depth(spark):
+    from shopflow.operators.sessions import daily_session_depth
+
+    data = [
+        _row("a", 1, "2026-03-01 23:59:00"),
+        _row("a", 2, "2026-03-01 23:59:30"),
+        _row("a", 2, "2026-03-01 23:59:40"),  # a repeated page counts once
+        _row("a", 3, "2026-03-02 00:00:10"),  # after midnight: the session counts on both days
+        _row("b", 5, "2026-03-01 10:00:00"),
+        _row("c", 5, "2026-03-02 10:00:00"),
+        (None, 1, "d", 4, "2026-03-02 11:00:00", None, 1, -1, None, None, None, None, 1),  # no date: left out
+    ]
+    got = rows(daily_session_depth(_visits(spark, data)))
+    d1, d2 = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
+    assert got == [(d1, 1, 1, 0.5), (d1, 2, 1, 0.5), (d2, 1, 2, 1.0)]
