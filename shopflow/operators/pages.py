@@ -31,21 +31,23 @@ def page_actions(visits: DataFrame) -> DataFrame:
     return visits.select("session_id", ms.alias("ms"), "page_id").where(F.col("ms").isNotNull())
 
 
-def session_transitions(actions: DataFrame, slab_ms: int = SLAB_MS) -> DataFrame:
-    """``session_id, from_page, to_page``: one row per consecutive pair of a session's actions."""
+def _numbered(actions: DataFrame, slab_ms: int) -> DataFrame:
+    """Actions with ``slab``, their position ``_pos`` in it and the previous page ``from_page``."""
     slabbed = actions.withColumn("slab", F.floor(F.col("ms") / slab_ms).cast("bigint"))
-    order = [F.col("ms"), F.col("page_id")]
-
-    in_slab = Window.partitionBy("session_id", "slab").orderBy(*order)
-    inside = (
-        slabbed.withColumn("_pos", F.row_number().over(in_slab))
-        .withColumn("from_page", F.lag("page_id").over(in_slab))
-        .where(F.col("_pos") > 1)
-        .select("session_id", "from_page", F.col("page_id").alias("to_page"))
+    in_slab = Window.partitionBy("session_id", "slab").orderBy("ms", "page_id")
+    return slabbed.withColumn("_pos", F.row_number().over(in_slab)).withColumn(
+        "from_page", F.lag("page_id").over(in_slab)
     )
 
-    ends = slabbed.groupBy("session_id", "slab").agg(
-        F.min(F.struct(*order)).alias("first"), F.max(F.struct(*order)).alias("last")
+
+def _transitions(numbered: DataFrame) -> DataFrame:
+    inside = numbered.where(F.col("_pos") > 1).select(
+        "session_id", "from_page", F.col("page_id").alias("to_page")
+    )
+    # the slab ends are the lowest and highest positions; the window already
+    # placed each (session, slab) in one partition, so no other shuffle is needed
+    ends = numbered.groupBy("session_id", "slab").agg(
+        F.min(F.struct("_pos", "page_id")).alias("first"), F.max(F.struct("_pos", "page_id")).alias("last")
     )
     across = (
         ends.withColumn("_prev", F.lag("last").over(Window.partitionBy("session_id").orderBy("slab")))
@@ -59,21 +61,26 @@ def session_transitions(actions: DataFrame, slab_ms: int = SLAB_MS) -> DataFrame
     return inside.unionByName(across)
 
 
+def session_transitions(actions: DataFrame, slab_ms: int = SLAB_MS) -> DataFrame:
+    """``session_id, from_page, to_page``: one row per consecutive pair of a session's actions."""
+    return _transitions(_numbered(actions, slab_ms))
+
+
 def page_transitions(visits: DataFrame, slab_ms: int = SLAB_MS) -> DataFrame:
     """``from_page, to_page, transitions, from_visits, rate`` for every observed transition.
 
     ``from_visits`` counts all valid actions on ``from_page`` (a session's
     last action included), so ``rate`` is the share of those visits that
-    were followed by ``to_page``.
+    were followed by ``to_page``. The transitions, the slab ends and the page
+    visits all come from one numbered copy of the actions, whose shuffle
+    Spark runs once and reuses.
     """
-    actions = page_actions(visits)
-    counted = (
-        session_transitions(actions, slab_ms)
-        .groupBy("from_page", "to_page")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("transitions"))
+    numbered = _numbered(page_actions(visits), slab_ms)
+    counted = _transitions(numbered).groupBy("from_page", "to_page").agg(
+        F.count(F.lit(1)).cast("bigint").alias("transitions")
     )
-    visits_per_page = actions.groupBy(F.col("page_id").alias("from_page")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("from_visits")
+    visits_per_page = numbered.groupBy(F.col("page_id").alias("from_page")).agg(
+        F.count("_pos").cast("bigint").alias("from_visits")
     )
     return counted.join(visits_per_page, "from_page").select(
         "from_page",

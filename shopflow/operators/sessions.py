@@ -93,16 +93,15 @@ def daily_session_depth(visits: DataFrame) -> DataFrame:
     A session counts on each day it has rows (by the visit's ``date``, read
     strictly; rows without a valid date are left out), with the distinct
     pages of that day. ``share`` divides by the day's sessions. The distinct
-    pages come from a partial aggregate on (day, session, page) first, so a
-    long session costs one row per page and task before the shuffle.
+    count runs as a partial aggregate on (day, session, page) before its
+    shuffle, so a long session costs one row per page and task.
     """
     day = strict_date("date")
     pages = (
         visits.select(day.alias("day"), "session_id", "page_id")
         .where(F.col("day").isNotNull())
-        .distinct()
         .groupBy("day", "session_id")
-        .agg(F.count("page_id").cast("bigint").alias("pages"))
+        .agg(F.count_distinct("page_id").cast("bigint").alias("pages"))
     )
     counted = pages.groupBy("day", "pages").agg(F.count(F.lit(1)).cast("bigint").alias("sessions"))
     return counted.select(
