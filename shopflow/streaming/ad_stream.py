@@ -14,12 +14,16 @@ value``) and hands each micro-batch to :meth:`AdStream.process_batch`, which
 
 Every table is written with dynamic partition overwrite of its
 ``batch_id`` partition, and every read of earlier state takes only
-``batch_id < N``. The count increments are also partitioned by day (of the
-click, or of the minute), and a micro-batch reads only the days its own
-clicks fall on (for the trend, the days of the hour before its latest
-click), so the work per micro-batch does not grow with the stream's age. A replayed micro-batch therefore replaces its own first
+``batch_id < N``. A replayed micro-batch therefore replaces its own first
 attempt and never sees it, so a restart from the checkpoint neither loses
-nor double-counts a batch. A ban records the arrival batch that tripped it,
+nor double-counts a batch.
+
+The count increments are also partitioned by day (of the click, or of the
+minute) and by group of micro-batches, and finished groups are rolled up
+per day. A micro-batch reads only the days its own clicks fall on (for the
+trend, the days of the hour before its latest click), as rollups of
+finished groups plus the increments of its own group, so the work per
+micro-batch does not grow with the stream's age. A ban records the arrival batch that tripped it,
 so an arrival batch split over two micro-batches is still treated as one.
 Micro-batches are expected in arrival order, as a log delivers them.
 
@@ -84,26 +88,35 @@ def read_before(spark: SparkSession, path: str, batch_id: int | None = None) ->
 
 
 def _read_deltas(spark: SparkSession, path: str) -> DataFrame:
-    """A delta table partitioned by ``day`` and ``batch_id``, with ``day`` read back as a date."""
+    """A whole increment table (partitioned by day and batch), with ``day`` read back as a date."""
     return spark.read.parquet(path).withColumn("day", F.col("day").cast("date"))
 
 
-def read_days(spark: SparkSession, path: str, days) -> DataFrame | None:
-    """The ``days`` of a ``day``/``batch_id``-partitioned table, or None if it holds none of them.
+def _alternatives(values) -> str:
+    return "{" + ",".join(sorted(str(v) for v in values)) + "}"
 
-    The path names the day folders directly (a glob over the given days), so
-    only those folders are listed, not the whole history of the table.
+
+def read_glob(spark: SparkSession, path: str, pattern: str) -> DataFrame | None:
+    """Rows of the partition folders of ``path`` matching ``pattern``, or None if none match.
+
+    Only the matching folders are listed, not the whole history of the table.
+    ``day`` is read back as a date.
     """
-    if not days:
-        return None
-    pattern = f"{path}/day={{{','.join(sorted(d.isoformat() for d in days))}}}"
     try:
-        df = spark.read.option("basePath", path).parquet(pattern)
+        df = spark.read.option("basePath", path).parquet(f"{path}/{pattern}")
     except AnalysisException:
         return None
     return df.withColumn("day", F.col("day").cast("date"))
 
 
+# count increments rolled up per group of micro-batches: table -> the columns they are summed by
+ROLLUP_KEYS = {
+    "user_ad_counts": ["day", "ad_id", "user_id"],
+    "city_deltas": ["day", "area", "city", "ad_id"],
+    "minute_deltas": ["day", "ad_id", "minute"],
+}
+
+
 def latest_versions(df: DataFrame, scope: list[str]) -> DataFrame:
     """Rows of the latest ``batch_id`` within each ``scope`` (the whole table if empty).
 
@@ -127,19 +140,98 @@ class AdStream:
         batch_seconds: int = BATCH_SECONDS,
         trend_minutes: int = 60,
         top_k: int = 3,
+        rollup_batches: int = 720,
     ):
         self.spark = spark
         self.tables = AdStreamTables(root)
+        self.rollup_batches = rollup_batches
         self.blacklist = blacklist
         self.threshold = threshold
         self.batch_seconds = batch_seconds
         self.trend_minutes = trend_minutes
         self.top_k = top_k
+        # epoch ms of the latest admitted minute so far; read from the tables
+        # once per run, then carried from micro-batch to micro-batch
+        self._latest_ms: int | None = None
+
+    # -- count history ---------------------------------------------------------
+    #
+    # Count increments are partitioned by day, batch group (``batch_id //
+    # rollup_batches``) and batch id. The first micro-batch of each group sums
+    # the previous group's increments per day into one rollup partition, so a
+    # micro-batch reads, for each day it needs, the rollups of the finished
+    # groups and the increments of its own group only: at most a day's groups
+    # plus ``rollup_batches`` folders, however long the stream has run. Nothing
+    # is deleted; the increments stay as the change log. Keep
+    # ``rollup_batches`` fixed for a set of tables, as the checkpoint is.
+
+    def _group(self, batch_id: int) -> int:
+        return batch_id // self.rollup_batches
+
+    def _roll_up(self, batch_id: int) -> None:
+        """At the first micro-batch of a group, sum the previous group's increments per day."""
+        if batch_id == 0 or batch_id % self.rollup_batches:
+            return
+        done = self._group(batch_id) - 1
+        for table, keys in ROLLUP_KEYS.items():
+            deltas = read_glob(self.spark, self.tables.path(table), f"day=*/batch_group={done}")
+            if deltas is None:
+                continue
+            summed = deltas.groupBy(*keys).agg(F.sum("clicks").cast("bigint").alias("clicks"))
+            sinks.write_keyed(
+                summed.withColumn("batch_group", F.lit(done).cast("bigint")),
+                self.tables.path(f"{table}_rollup"),
+                ["day", "batch_group"],
+            )
+
+    def history(self, table: str, days, batch_id: int, include_current: bool) -> DataFrame | None:
+        """Count increments of ``table`` on ``days`` up to micro-batch ``batch_id``.
+
+        Rows of the ``ROLLUP_KEYS`` columns and ``clicks``, to be summed by the
+        caller; ``include_current`` takes micro-batch ``batch_id`` itself too.
+        """
+        if not days:
+            return None
+        keys = [*ROLLUP_KEYS[table], "clicks"]
+        group = self._group(batch_id)
+        on_days = f"day={_alternatives(d.isoformat() for d in days)}"
+        parts = []
+        rolled = read_glob(self.spark, self.tables.path(f"{table}_rollup"), f"{on_days}/batch_group=*")
+        if rolled is not None:
+            parts.append(rolled.where(F.col("batch_group") < group).select(*keys))
+        current = read_glob(self.spark, self.tables.path(table), f"{on_days}/batch_group={group}")
+        if current is not None:
+            upto = F.col("batch_id") <= batch_id if include_current else F.col("batch_id") < batch_id
+            parts.append(current.where(upto).select(*keys))
+        if not parts:
+            return None
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
+    def _latest_minute_ms(self, batch_id: int) -> int | None:
+        """Epoch ms of the latest minute admitted before micro-batch ``batch_id``."""
+        if self._latest_ms is None:
+            minute_ms = F.max(F.unix_millis(F.col("minute")))
+            found = []
+            rolled = read_glob(self.spark, self.tables.path("minute_deltas_rollup"), "day=*/batch_group=*")
+            if rolled is not None:
+                found.append(rolled.where(F.col("batch_group") < self._group(batch_id)).agg(minute_ms).first()[0])
+            current = read_glob(
+                self.spark, self.tables.path("minute_deltas"), f"day=*/batch_group={self._group(batch_id)}"
+            )
+            if current is not None:
+                found.append(current.where(F.col("batch_id") < batch_id).agg(minute_ms).first()[0])
+            found = [v for v in found if v is not None]
+            return max(found) if found else None
+        return self._latest_ms
 
     # -- the micro-batch -------------------------------------------------------
 
     def process_batch(self, messages: DataFrame, batch_id: int) -> None:
         spark, t = self.spark, self.tables
+        self._roll_up(batch_id)
         classified = ads.classify_ad_log(messages).withColumn(
             "batch", arrival_batch(F.col("arrival_ts"), self.batch_seconds)
         ).persist()
@@ -154,13 +246,12 @@ class AdStream:
                 bans = bans.unionByName(earlier_bans.select("user_id", "ban_batch"))
             # the days of this micro-batch: a handful of values, read once
             (days,) = clicks.agg(F.collect_set("day")).first()
-            earlier_counts = read_days(spark, t.path("user_ad_counts"), days)
+            earlier_counts = self.history("user_ad_counts", days, batch_id, include_current=False)
             prior = None
             if earlier_counts is not None:
                 keys = clicks.select("day", "ad_id", "user_id").distinct()
                 prior = (
-                    earlier_counts.where(F.col("batch_id") < batch_id)
-                    .join(keys, ["day", "ad_id", "user_id"], "left_semi")
+                    earlier_counts.join(keys, ["day", "ad_id", "user_id"], "left_semi")
                     .groupBy("day", "ad_id", "user_id")
                     .agg(F.sum("clicks").alias("clicks"))
                 )
@@ -179,9 +270,11 @@ class AdStream:
     def _write_batch(self, admitted: DataFrame, new_bans: DataFrame, batch_id: int) -> None:
         spark, t = self.spark, self.tables
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
+        group = F.lit(self._group(batch_id)).cast("bigint").alias("batch_group")
+        by_day = ["day", "batch_group", "batch_id"]
         sinks.write_keyed(admitted.select(*AD_CLICK_COLUMNS, "arrival_ts", "batch", tag), t.path("admitted"), ["batch_id"])
         sinks.write_keyed(
-            ads.daily_user_ad_clicks(admitted).select("*", tag), t.path("user_ad_counts"), ["day", "batch_id"]
+            ads.daily_user_ad_clicks(admitted).select("*", group, tag), t.path("user_ad_counts"), by_day
         )
         sinks.write_keyed(
             new_bans.select(
@@ -191,22 +284,16 @@ class AdStream:
             ["batch_id"],
         )
         sinks.write_keyed(
-            city_ad_deltas(admitted, self.batch_seconds).select("*", tag), t.path("city_deltas"), ["day", "batch_id"]
+            city_ad_deltas(admitted, self.batch_seconds).select("*", group, tag), t.path("city_deltas"), by_day
         )
         minute_counts = ads.ad_minute_clicks(admitted).withColumn("day", F.to_date("minute"))
-        sinks.write_keyed(minute_counts.select("*", tag), t.path("minute_deltas"), ["day", "batch_id"])
-
-        # one small aggregate: the admitted days, the latest minute, and the days
-        # of the hour up to it (no days if nothing was admitted)
-        last = F.max(ads.minute_of(F.col("ts")))
-        hour_before = last - F.expr(f"INTERVAL {self.trend_minutes - 1} MINUTES")
-        days, last_minute, since_day, last_day = admitted.agg(
-            F.collect_set("day"), last, F.to_date(hour_before), F.to_date(last)
-        ).first()
+        sinks.write_keyed(minute_counts.select("*", group, tag), t.path("minute_deltas"), by_day)
+
+        # one small aggregate: the admitted days and this batch's latest minute
+        days, last_ms = admitted.agg(F.collect_set("day"), F.max(F.unix_millis(ads.minute_of(F.col("ts"))))).first()
         if not days:
             return
-        upto = F.col("batch_id") <= batch_id
-        city = read_days(spark, t.path("city_deltas"), days).where(upto)
+        city = self.history("city_deltas", days, batch_id, include_current=True)
         totals = (
             city.groupBy("day", "area", "city", "ad_id").agg(F.sum("clicks").cast("bigint").alias("clicks")).persist()
         )
@@ -218,14 +305,20 @@ class AdStream:
         finally:
             totals.unpersist()
 
-        # the trend ends at the latest admitted minute, which is at or after this
-        # batch's latest minute; earlier minutes than an hour before it never count
-        since = F.lit(last_minute) - F.expr(f"INTERVAL {self.trend_minutes - 1} MINUTES")
-        trend_days = [since_day + dt.timedelta(days=i) for i in range((last_day - since_day).days + 1)]
-        minutes = read_days(spark, t.path("minute_deltas"), trend_days).where(upto & (F.col("minute") >= since))
+        # the trend ends at the latest admitted minute of the whole stream, which
+        # may lie on a later day than this batch's clicks; only its hour is read
+        earlier = self._latest_minute_ms(batch_id)
+        as_of_ms = last_ms if earlier is None else max(earlier, last_ms)
+        since_ms = as_of_ms - (self.trend_minutes - 1) * ads.MS_PER_MINUTE
+        first_day, last_day = (dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).date() for ms in (since_ms, as_of_ms))
+        trend_days = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
+        minutes = self.history("minute_deltas", trend_days, batch_id, include_current=True).where(
+            F.unix_millis(F.col("minute")) >= F.lit(since_ms)
+        )
         per_minute = minutes.groupBy("ad_id", "minute").agg(F.sum("clicks").cast("bigint").alias("clicks"))
         trend = ads.ad_trend_json(ads.ad_trend(per_minute, None, self.trend_minutes))
         sinks.write_keyed(trend.select("*", tag), t.path("ad_trend"), ["batch_id"])
+        self._latest_ms = as_of_ms
 
     # -- running ---------------------------------------------------------------
 

@@ -19,8 +19,8 @@ def blacklist(spark, users=()):
     return spark.createDataFrame([(u, dt.datetime(2019, 1, 1)) for u in users], AD_BLACKLIST)
 
 
-def run_files(spark, root, folder, users=(), threshold=2):
-    stream = AdStream(spark, root, blacklist(spark, users), threshold=threshold)
+def run_files(spark, root, folder, users=(), threshold=2, rollup_batches=720):
+    stream = AdStream(spark, root, blacklist(spark, users), threshold=threshold, rollup_batches=rollup_batches)
     source = spark.readStream.schema(AD_LOG).option("maxFilesPerTrigger", 1).parquet(folder)
     q = stream.start(source, {"availableNow": True})
     q.awaitTermination()
@@ -98,8 +98,9 @@ def test_closed_form_matches_batch_by_batch_loop(spark, seed):
     }
 
 
-@pytest.mark.parametrize("seed", [4, 5])
-def test_stream_equals_loop_for_any_micro_batches(spark, scratch, seed):
+# a rollup group of 720 micro-batches is never finished here; groups of 2 and 1 are rolled up as the stream runs
+@pytest.mark.parametrize("seed, rollup_batches", [(4, 720), (5, 2), (6, 1)])
+def test_stream_equals_loop_for_any_micro_batches(spark, scratch, seed, rollup_batches):
     msgs = random_log(seed)
     data = log_rows(msgs)
     # cut the log into micro-batches at random points, also inside an arrival batch
@@ -107,7 +108,9 @@ def test_stream_equals_loop_for_any_micro_batches(spark, scratch, seed):
     cuts = sorted(rnd.sample(range(1, len(data)), 5))
     groups = [list(range(a, b)) for a, b in zip([0] + cuts, cuts + [len(data)])]
     write_files(f"{scratch}/log", data, groups)
-    stream = run_files(spark, f"{scratch}/out", f"{scratch}/log", users=["u6"], threshold=6)
+    stream = run_files(
+        spark, f"{scratch}/out", f"{scratch}/log", users=["u6"], threshold=6, rollup_batches=rollup_batches
+    )
     expected_admitted, expected_bans = simulate(data, {"u6"}, threshold=6)
     assert {r[0] for r in stream.admitted_clicks().select("log_id").collect()} == expected_admitted
     assert {r[0] for r in stream.blacklist_now().collect()} == set(expected_bans) | {"u6"}
@@ -125,12 +128,12 @@ def test_restart_and_replayed_batch_change_nothing(spark, scratch):
     data = log_rows(msgs)
     groups = [list(range(0, 150)), list(range(150, 260)), list(range(260, len(data)))]
     write_files(f"{scratch}/log", data, groups[:2])
-    run_files(spark, f"{scratch}/out", f"{scratch}/log", threshold=6)
+    run_files(spark, f"{scratch}/out", f"{scratch}/log", threshold=6, rollup_batches=2)
     write_files(f"{scratch}/more", data, groups)
     import shutil
 
     shutil.copy(f"{scratch}/more/part-0002.parquet", f"{scratch}/log/part-0002.parquet")
-    stream = run_files(spark, f"{scratch}/out", f"{scratch}/log", threshold=6)
+    stream = run_files(spark, f"{scratch}/out", f"{scratch}/log", threshold=6, rollup_batches=2)
     expected_admitted, _ = simulate(data, set(), threshold=6)
     assert {r[0] for r in stream.admitted_clicks().select("log_id").collect()} == expected_admitted
     before = rows(stream.user_ad_counts())
