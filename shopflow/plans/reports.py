@@ -177,7 +177,9 @@ def top_categories(
 def task_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten categories of each valid task, stored under the task id."""
     path = f"{new_run_folder(spark, 'task_top_categories')}/category_top"
-    sinks.write_keyed(tsk.task_top_categories(*_task_inputs(spark, data_dir)), path, ["task_id"])
+    # at most ten rows per task: one file per task partition
+    top = tsk.task_top_categories(*_task_inputs(spark, data_dir)).repartition("task_id")
+    sinks.write_keyed(top, path, ["task_id"])
     return spark.read.parquet(path).select(
         "task_id", "rank", "category_id", "click_count", "order_count", "pay_count"
     )
@@ -215,7 +217,9 @@ def offline_report(spark: SparkSession, data_dir: str, result_path: str | None =
     visits, users, conditions = _task_inputs(spark, data_dir)
     folder = result_path or new_run_folder(spark, "offline_report")
     sinks.write_table(conditions.where(~F.col("valid")).select("task_id"), f"{folder}/invalid_tasks")
-    sinks.write_keyed(tsk.offline_report(visits, users, conditions), f"{folder}/category_sessions", ["task_id"])
+    # at most a hundred rows per task: one file per task partition
+    report = tsk.offline_report(visits, users, conditions).repartition("task_id")
+    sinks.write_keyed(report, f"{folder}/category_sessions", ["task_id"])
     return spark.read.parquet(f"{folder}/category_sessions").select(
         "task_id", "category_id", "category_total", "session_id", "session_count", "rank"
     )
