@@ -152,3 +152,52 @@ def test_category_conversion_hand_worked(spark):
         (5, 0, 1, 0, None, None),
         (9, 0, 1, 0, None, None),
     ]
+
+
+def _plain_top_sessions(data, categories=10, sessions=10):
+    import collections
+
+    touches = collections.Counter()
+    for r in data:
+        click, orders, pays = r[6], r[8], r[10]
+        if click is not None and click != -1:
+            ids = [click]
+        elif orders:
+            ids = [int(p.strip()) for p in orders.split(",") if p.strip().isdigit()]
+        elif pays:
+            ids = [int(p.strip()) for p in pays.split(",") if p.strip().isdigit()]
+        else:
+            ids = []
+        for c in ids:
+            touches[(c, r[2])] += 1
+    totals = collections.Counter()
+    for (c, _), n in touches.items():
+        totals[c] += n
+    top = sorted(totals, key=lambda c: (-totals[c], c))[:categories]
+    out = []
+    for c in top:
+        ranked = sorted(((s, n) for (k, s), n in touches.items() if k == c), key=lambda x: (-x[1], x[0]))
+        for rank, (s, n) in enumerate(ranked[:sessions], 1):
+            out.append((c, totals[c], s, n, rank))
+    return sorted(out)
+
+
+def test_top_sessions_with_a_hot_session_equal_a_plain_count(spark):
+    import random
+
+    from tests.visit_rows import _visit
+
+    rnd = random.Random(11)
+    data = []
+    for i in range(900):
+        # about a third of all rows belong to one session
+        session = "hot" if i % 3 == 0 else f"s{rnd.randrange(40)}"
+        kind = rnd.random()
+        if kind < 0.5:
+            data.append(_visit(session, 1, "2026-03-01 10:00:00", click=rnd.randrange(1, 15)))
+        elif kind < 0.8:
+            data.append(_visit(session, 1, "2026-03-01 10:00:00", orders=f"{rnd.randrange(1, 15)}, {rnd.randrange(1, 15)},x"))
+        else:
+            data.append(_visit(session, 1, "2026-03-01 10:00:00", pays=str(rnd.randrange(1, 15))))
+    got = rows(cat.top_category_sessions(visits_df(spark, data)))
+    assert got == _plain_top_sessions(data)
