@@ -6,12 +6,17 @@ account of its result: hashes of texts, counts and spans instead of the texts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.byte_bpe import encode_documents
+from shopflow.llm.mixing import mix
 from shopflow.llm.personal_data import KINDS, personal_data
-from shopflow.llm.tables import read
+from shopflow.llm.tables import keep, read
+from shopflow.llm.vector_search import highest_products
+from shopflow.llm.warc import read_archives, write_archives
+from shopflow.llm.words import WORD
+from shopflow.session import new_run_folder
 
 
 def encode_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +59,62 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         listed(F.col("found")).alias("spans"),
         F.transform("found", lambda x: x["score"]).alias("scores"),
     )
+
+
+def curriculum_weights(docs: DataFrame) -> DataFrame:
+    """Weights 5, 2, 1 and again for the sources in code point order, null last.
+
+    Every other source fades from one and a half times its weight to half of it;
+    the others grow the same way.
+    """
+    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+    weight = F.element_at(F.array(F.lit(5.0), F.lit(2.0), F.lit(1.0)), turn % 3 + 1)
+    fades = turn % 2 == 0
+    return (
+        docs.select("source")
+        .distinct()
+        .select(
+            "source",
+            (weight * F.when(fades, 1.5).otherwise(0.5)).alias("start_weight"),
+            (weight * F.when(fades, 0.5).otherwise(1.5)).alias("end_weight"),
+        )
+    )
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan a training mix of all documents: one and a half times all words, by source weight.
+
+    Per document: its words, its source's words and target, the words that the mix
+    takes of it (at most two passes), and when its passes are due, in that order.
+    """
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
+    docs = keep(read(spark, data_dir, "documents", "doc_id", "source", size.alias("size")), "document_sizes")
+    plan = mix(docs, curriculum_weights(docs), share=1.5)
+    return plan.select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "positions", F.get("positions", F.lit(0)).alias("due")
+    ).orderBy("due", "doc_id")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all others.
+
+    Components are rounded down to 256ths, so that scores are exact integers.
+    Vectors that are null, or hold a null or a component that isn't finite, take no part.
+    """
+    cells = F.col("embedding").cast("array<double>")
+    finite = F.forall(cells, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = read(spark, data_dir, "embeddings", "vec_id", "embedding").where(finite)
+    scaled = vectors.select(F.col("vec_id").alias("id"), F.transform(cells, lambda x: F.floor(x * 256)).alias("vector"))
+    found = highest_products(scaled, F.col("id") % 50 == 0, k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to web archives, then read the archives back.
+
+    Per page: the length and digest of its payload, whether its record holds the
+    payload (``response``) or refers to an equal one (``revisit``), and to which page.
+    """
+    folder = new_run_folder(spark, "archives")
+    write_archives(read(spark, data_dir, "pages", "page_id", "url", "html"), folder, date="2026-01-01T00:00:00Z")
+    return read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shopflow.session import new_run_folder
 
 
-def read(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
+def read(spark: SparkSession, data_dir: str, name: str, *columns: str | Column) -> DataFrame:
     """The named columns of ``<data_dir>/<name>.parquet`` (a file or a folder)."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").select(*columns)
 
