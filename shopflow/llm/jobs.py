@@ -10,8 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.byte_bpe import encode_documents
+from shopflow.llm.fingerprints import fingerprint_edits
 from shopflow.llm.mixing import mix
+from shopflow.llm.near_duplicates import near_duplicates
 from shopflow.llm.personal_data import KINDS, personal_data
+from shopflow.llm.repeated_passages import remove_repeats
 from shopflow.llm.tables import keep, read
 from shopflow.llm.vector_search import highest_products
 from shopflow.llm.warc import read_archives, write_archives
@@ -118,3 +121,30 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "archives")
     write_archives(read(spark, data_dir, "pages", "page_id", "url", "html"), folder, date="2026-01-01T00:00:00Z")
     return read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document and an edit of it that ends like the next document.
+
+    Per document: its length, both fingerprints, and how alike they say that the
+    document is to the edit and to the next document.
+    """
+    return fingerprint_edits(read(spark, data_dir, "documents", "doc_id", "text"))
+
+
+def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents that share at least four fifths of their word pairs.
+
+    Per document: its number of distinct word pairs, the smallest document of its
+    group, and whether it is that document, which a deduplicated corpus keeps.
+    """
+    return near_duplicates(read(spark, data_dir, "documents", "doc_id", "text"), size=2, percent=80)
+
+
+def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop every passage of twenty words or more that stands earlier in the documents.
+
+    Per document: its words, how many are dropped, and the SHA-256 of the rest.
+    """
+    left = remove_repeats(read(spark, data_dir, "documents", "doc_id", "text"), size=20)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

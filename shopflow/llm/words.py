@@ -60,7 +60,11 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def split_words(texts: pa.Array, lower: bool = False) -> Words:
     """Find the words of each text; ``lower`` turns A-Z into a-z first."""
-    data, offsets = text_buffers(texts)
+    return split_bytes(*text_buffers(texts), lower=lower)
+
+
+def split_bytes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
+    """As :func:`split_words`, for texts that lie end to end and begin at ``offsets``."""
     if lower:
         data = data + np.uint8(32) * ((data - np.uint8(65)) < 26)
     solid = (data != 32) & ((data - np.uint8(9)) > 4)
@@ -121,7 +125,7 @@ def shingle_hashes(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np
         term = padded[begins + k]
         if short:
             term = np.where(begins + k < stops, term, np.uint64(0))
-        out = mix64(out + term + np.uint64(k + 1)) if k else term
+        out = mix64(out + term + np.uint64(k + 1))
     return out, cuts
 
 
