@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopflow.llm import language_model, toxicity
 from shopflow.llm.byte_bpe import encode_documents
 from shopflow.llm.fingerprints import fingerprint_edits
 from shopflow.llm.mixing import mix
@@ -64,6 +65,12 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_sizes(docs: DataFrame) -> DataFrame:
+    """Stored ``doc_id, source, size`` of each document; the size is its number of words."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
+    return keep(docs.select("doc_id", "source", size.alias("size")), "document_sizes")
+
+
 def curriculum_weights(docs: DataFrame) -> DataFrame:
     """Weights 5, 2, 1 and again for the sources in code point order, null last.
 
@@ -90,8 +97,7 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     Per document: its words, its source's words and target, the words that the mix
     takes of it (at most two passes), and when its passes are due, in that order.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-    docs = keep(read(spark, data_dir, "documents", "doc_id", "source", size.alias("size")), "document_sizes")
+    docs = document_sizes(read(spark, data_dir, "documents", "doc_id", "source", "text"))
     plan = mix(docs, curriculum_weights(docs), share=1.5)
     return plan.select(
         "doc_id", "size", "source_size", "target", "taken", "source", "positions", F.get("positions", F.lit(0)).alias("due")
@@ -148,3 +154,31 @@ def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     left = remove_repeats(read(spark, data_dir, "documents", "doc_id", "text"), size=20)
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by how much more it is like good documents than like all.
+
+    The target model is counted over the documents labelled as good, the background
+    model over all documents.
+    """
+    docs = read(spark, data_dir, "documents", "doc_id", "text")
+    good = read(spark, data_dir, "labels", "doc_id", "quality").where("quality = 1").select("doc_id", F.lit(True).alias("is_target"))
+    return language_model.score(docs, language_model.fit(docs.join(good, "doc_id", "left")))
+
+
+#: Documents scored at least this high are taken for toxic.
+TOXIC_SCORE = 0.3
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity with a model that a quarter of the labels is kept from.
+
+    Per document: whether it belongs to the quarter held out for measuring, its score,
+    whether that makes it toxic, and the places of the offending words.
+    """
+    docs, labels = read(spark, data_dir, "documents", "doc_id", "text"), read(spark, data_dir, "labels", "doc_id", "toxic")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    scored = toxicity.score(docs, toxicity.train(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "spans")

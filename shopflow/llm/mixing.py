@@ -100,7 +100,7 @@ def mix(docs: DataFrame, weights: DataFrame, share: float, least: float = 0.0, m
     targets = source_targets(sources, share, least, most).withColumnRenamed("size", "source_size")
 
     words = F.col("source_size")
-    full = F.when(words > 0, F.floor(F.col("target") / words)).otherwise(F.floor(F.lit(most if least else 0.0)))
+    full = F.when(words > 0, F.floor(F.col("target") / words)).otherwise(F.ceil(F.lit(least)))
     rest = F.round(F.col("target") - F.col("_full") * words).cast("bigint")
     start = F.col("_before") + F.sum("size").over(Window.partitionBy("_key", "_slice").orderBy("_place", "doc_id")) - F.col("size")
     more = F.greatest(F.lit(0), F.least(F.col("size"), F.col("_rest") - F.col("_start"))).cast("bigint")
@@ -131,3 +131,14 @@ def mix(docs: DataFrame, weights: DataFrame, share: float, least: float = 0.0, m
             due.alias("positions"),
         )
     )
+
+
+def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """The documents in training order, each as often as ``plan`` takes it.
+
+    Only whole documents are given out: of a last, partial pass those of which at
+    least half is taken. Returns the columns of ``docs``; ``doc_id`` must be unique.
+    """
+    whole = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size")).cast("int")).otherwise(F.size("positions"))
+    due = plan.select("doc_id", F.explode(F.slice("positions", 1, whole)).alias("_due"))
+    return docs.join(due, "doc_id").orderBy("_due", "doc_id").select(*docs.columns)

@@ -8,7 +8,7 @@ bits wide and the same in every process.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -156,3 +156,14 @@ def text_slices(
             to = max(at + 1, int(np.searchsorted(ends, before + limit, "right")))
             yield batch.slice(at, to - at)
             at = to
+
+
+def span_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes any byte spans of ``data``, overlapping ones too, in constant time each."""
+    if len(data) > _SEGMENT:
+        powers, inverses = _powers(len(data) + 1, _BASE), _powers(len(data) + 1, pow(_BASE, -1, 1 << 64))
+    else:
+        powers, inverses = _POWERS, _INVERSES
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], out=sums[1:])
+    return lambda starts, ends: mix64((sums[ends] - sums[starts]) * inverses[starts])
