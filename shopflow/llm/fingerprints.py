@@ -28,6 +28,21 @@ _CHANCE = 1 / 256
 _EMPTY = np.uint64(2**64 - 1)
 
 
+def fill_empty_bins(least: np.ndarray, filled: np.ndarray) -> None:
+    """Give each empty bin of a row the value of a filled one, in place; rows without any stay as they are.
+
+    The tries depend on the bin alone, so rows that are alike mostly copy the same bins.
+    """
+    rows, bins = np.nonzero(~filled & filled.any(axis=1)[:, None])
+    count, turn = np.uint64(least.shape[1]), 0
+    while len(rows):
+        turn += 1
+        tried = (mix64(bins.astype(np.uint64) + np.uint64(turn << 16)) % count).astype(np.int64)
+        found = filled[rows, tried]
+        least[rows[found], bins[found]] = least[rows[found], tried[found]]
+        rows, bins = rows[~found], bins[~found]
+
+
 def fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """One row of :data:`BINS` bytes for each text, and which texts have words.
 
@@ -41,14 +56,7 @@ def fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     least = least.reshape(-1, BINS)
     filled = least != _EMPTY
     some = filled.any(axis=1)
-    rows, bins = np.nonzero(~filled & some[:, None])
-    turn = 0
-    while len(rows):
-        turn += 1
-        tried = (mix64(bins.astype(np.uint64) + np.uint64(turn * BINS)) % np.uint64(BINS)).astype(np.int64)
-        found = filled[rows, tried]
-        least[rows[found], bins[found]] = least[rows[found], tried[found]]
-        rows, bins = rows[~found], bins[~found]
+    fill_empty_bins(least, filled)
     least[~some] = 0
     return (mix64(least) & np.uint64(255)).astype(np.uint8) * some[:, None], some
 

@@ -1,11 +1,13 @@
 """Near-duplicate documents by HyperMinHash registers, banding and an exact check.
 
-A document is the set of its word shingles. A shingle's hash chooses one of 128
+A document is the set of its word shingles. A shingle's hash chooses one of 256
 buckets; a bucket keeps the smallest hash as a register of 16 bits: its count of leading
-zeros and the ten bits after the first one. Four registers make a band, and
-documents that share a band are candidates. A candidate pair whose registers
-agree far too rarely, chance agreement taken off, is dropped; for the others, the
-full sets are compared.
+zeros and the ten bits after the first one. An empty bucket copies another. Six
+registers make a band, and documents that share a band are candidates: nearly no
+unlike ones do, and of two that share four fifths of their shingles, all 42 bands
+differ about three times in a million. A candidate pair whose sizes rule it out, or whose
+registers agree far too rarely, chance agreement taken off, is dropped; for the
+others, the full sets are compared.
 
 Documents with equal sets stand for one another throughout, so exact copies cost no
 comparisons. In a band, each set is first compared with one leader only. Once the
@@ -25,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.components import connected_components
+from shopflow.llm.fingerprints import fill_empty_bins
 from shopflow.llm.tables import keep
 from shopflow.llm.words import (
     distinct_per_text,
@@ -35,15 +38,14 @@ from shopflow.llm.words import (
     word_hashes,
 )
 
-BUCKET_BITS = 7
+BUCKET_BITS = 8
 BUCKETS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
-BAND_REGISTERS = 4
-EMPTY = 0xFFFF
+BAND_REGISTERS = 6
 #: Chance that two registers of unlike sets agree: half the width of a mantissa step, summed over the exponents.
 CHANCE = 2 / 3 / (1 << MANTISSA_BITS)
 #: Standard errors by which an estimate may fall short before a pair is dropped.
-MARGIN = 6
+MARGIN = 4
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,16 +59,18 @@ def registers(hashes: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     count = len(cuts) - 1
     least = np.full(count * BUCKETS, 2**64 - 1, np.uint64)
     text = np.repeat(np.arange(count), np.diff(cuts))
-    rest = hashes << np.uint64(BUCKET_BITS)
+    rest = (hashes << np.uint64(BUCKET_BITS)) >> np.uint64(1)  # under the mark of an empty bucket
     np.minimum.at(least, text * BUCKETS + (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), rest)
-    kept = least >> np.uint64(BUCKET_BITS + 1)
+    least = least.reshape(count, BUCKETS)
+    fill_empty_bins(least, least != 2**64 - 1)
+    kept = least >> np.uint64(BUCKET_BITS)
     length = np.frexp(kept.astype(np.float64))[1]  # bits from the first one on
     length = np.where(length > 0, length - ((kept >> np.maximum(length - 1, 0).astype(np.uint64)) == 0), 0)
     below = np.maximum(length - 1 - MANTISSA_BITS, 0).astype(np.uint64)
     mantissa = (kept >> below) & np.uint64((1 << MANTISSA_BITS) - 1)
     zeros = np.minimum(64 - BUCKET_BITS - 1 - length, 62).astype(np.uint64)
     packed = (zeros << np.uint64(MANTISSA_BITS)) | mantissa
-    return np.where(least == 2**64 - 1, EMPTY, packed).astype(np.uint16).reshape(count, BUCKETS)
+    return packed.astype(np.uint16)
 
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:
@@ -92,19 +96,19 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _likely(threshold: float) -> Column:
-    """Whether two sets of registers (columns ``ra``, ``rb``) may belong to similar sets."""
+    """Whether two sets of registers (``ra``, ``rb``) of ``na`` and ``nb`` shingles may be similar."""
 
     @F.pandas_udf("boolean")
-    def likely(a: pd.Series, b: pd.Series) -> pd.Series:
+    def likely(a: pd.Series, b: pd.Series, n: pd.Series) -> pd.Series:
         if not len(a):
             return pd.Series([], dtype=bool)
         left, right = (np.frombuffer(b"".join(x), np.uint16).reshape(-1, BUCKETS) for x in (a, b))
-        used = np.maximum(((left != EMPTY) | (right != EMPTY)).sum(axis=1), 1)
-        same = ((left == right) & (left != EMPTY)).sum(axis=1) / used
-        estimate = (same - CHANCE) / (1 - CHANCE)
-        return pd.Series(estimate >= threshold - MARGIN * np.sqrt(threshold * (1 - threshold) / used))
+        estimate = ((left == right).mean(axis=1) - CHANCE) / (1 - CHANCE)
+        error = np.sqrt(threshold * (1 - threshold) / np.minimum(n, BUCKETS / 2))
+        return pd.Series(estimate >= threshold - MARGIN * error)
 
-    return likely("ra", "rb")
+    fits = F.least("na", "nb") >= threshold * F.greatest("na", "nb") - 1e-6
+    return fits & likely("ra", "rb", F.least("na", "nb"))
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -140,7 +144,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     signed = keep(signatures(docs, size), "signatures")
     some = signed.where("n_shingles > 0")
-    sets = keep(some.groupBy("set_key").agg(F.min(F.struct("doc_id", "registers")).alias("x")).select("x.*"), "sets")
+    sets = keep(some.groupBy("set_key").agg(F.min(F.struct("doc_id", "registers", "n_shingles")).alias("x")).select("x.*"), "sets")
 
     width = 2 * BAND_REGISTERS
     band = F.explode(
@@ -150,16 +154,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         )
     )
     bands = (
-        sets.select("doc_id", band.alias("band"))
-        .where(F.col("band.part") != F.lit(b"\xff" * width))
-        .select("doc_id", F.xxhash64("band.i", "band.part").alias("key"))
+        sets.select("doc_id", band.alias("band")).select("doc_id", F.xxhash64("band.i", "band.part").alias("key"))
     )
     turn = F.struct(F.xxhash64("key", "doc_id").alias("turn"), "doc_id")  # another leader in every band
     shared = bands.groupBy("key").agg(F.min(turn)["doc_id"].alias("leader"), F.count("*").alias("n")).where("n > 1")
     members = keep(bands.join(shared.select("key", "leader"), "key"), "bands")
 
-    own = sets.select(F.col("doc_id").alias("a"), F.col("registers").alias("ra"))
-    other = sets.select(F.col("doc_id").alias("b"), F.col("registers").alias("rb"))
+    own = sets.select(F.col("doc_id").alias("a"), F.col("registers").alias("ra"), F.col("n_shingles").alias("na"))
+    other = sets.select(F.col("doc_id").alias("b"), F.col("registers").alias("rb"), F.col("n_shingles").alias("nb"))
 
     def links(pairs: DataFrame) -> DataFrame:
         ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
