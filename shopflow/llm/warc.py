@@ -75,30 +75,27 @@ def read_records(stream: pa.NativeFile) -> Iterator[tuple[dict[str, str], bytes]
         yield headers, block[: int(headers["Content-Length"])]
 
 
-def mark_revisits(pages: DataFrame) -> DataFrame:
-    """``page_id, url, html`` and ``refers_to``: the page that holds an equal payload, if another does.
+def find_revisits(pages: DataFrame) -> DataFrame:
+    """``page_id, refers_to`` of the pages whose payload another page holds for them.
 
     Of the pages whose payloads are equal and at least :data:`LEAST_REVISITED` bytes
     long, the one with the largest id holds the payload.
     """
     html = F.coalesce("html", F.lit(""))
-    keyed = pages.select("page_id", "url", "html", F.sha1(html).alias("_digest"), F.octet_length(html).alias("_bytes"))
-    long = keyed.where(F.col("_bytes") >= LEAST_REVISITED)
-    held = long.groupBy("_digest", "_bytes").agg(F.max("page_id").alias("_held"), F.count("*").alias("_n")).where("_n > 1")
-    other = F.when(F.col("_held") != F.col("page_id"), F.col("_held"))
-    return keyed.join(held, ["_digest", "_bytes"], "left").select("page_id", "url", "html", other.alias("refers_to"))
+    long = pages.where(F.octet_length(html) >= LEAST_REVISITED).select("page_id", F.sha1(html).alias("digest"))
+    held = long.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
+    return long.join(held, "digest").where("page_id <> refers_to").select("page_id", "refers_to")
 
 
-def _shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
-    """Add ``shard``: ranges of ids with about ``shard_bytes`` of payload, the same on every run."""
+def _shards(pages: DataFrame, rows: DataFrame, shard_bytes: int) -> DataFrame:
+    """``rows`` with a ``shard``: ranges of page ids with about ``shard_bytes`` of payload, the same on every run."""
     low, high = pages.agg(F.min("page_id"), F.max("page_id")).first()
     span = (high - low + 1) if low is not None else 1
-    at = F.floor((F.col("page_id") - (low or 0)) * (ID_RANGES / span)).cast("int")
-    ranged = pages.withColumn("_range", at)
-    sizes = ranged.groupBy("_range").agg(F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + 500).alias("_size"))
-    before = F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")
-    shards = sizes.select("_range", F.floor(before / shard_bytes).cast("int").alias("shard"))
-    return ranged.join(F.broadcast(shards), "_range").drop("_range")  # at most ID_RANGES rows
+    at = F.floor((F.col("page_id") - (low or 0)) * (ID_RANGES / span)).cast("int").alias("range")
+    sizes = pages.groupBy(at).agg(F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + 500).alias("size"))
+    before = F.sum("size").over(Window.orderBy("range")) - F.col("size")
+    shards = sizes.select("range", F.floor(before / shard_bytes).cast("int").alias("shard"))
+    return rows.select("*", at).join(F.broadcast(shards), "range").drop("range")  # at most ID_RANGES rows
 
 
 def write_archives(
@@ -114,7 +111,7 @@ def write_archives(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = _open_folder(folder)
         files.create_dir(path, recursive=True)
-        out, made, shard, part = None, [], None, 0
+        out, made, shard, part, noted = None, [], None, 0, {}
 
         def close() -> None:
             out.close()
@@ -124,6 +121,10 @@ def write_archives(
 
         for batch in batches:
             for page in batch.to_pylist():
+                if page["refers_to"] is not None:  # a note on the page that follows
+                    noted = {page["page_id"]: page["refers_to"]}
+                    continue
+                page["refers_to"] = noted.get(page["page_id"])
                 if out and (page["shard"] != shard or size >= file_bytes):
                     close()
                     part, out = part + 1, None
@@ -141,8 +142,9 @@ def write_archives(
         kinds = [("file", pa.string()), ("shard", pa.int32()), ("records", pa.int64()), ("bytes", pa.int64()), ("sha1", pa.string())]
         yield pa.RecordBatch.from_pylist(made, pa.schema(kinds))
 
-    planned = _shards(mark_revisits(pages), shard_bytes)
-    ordered = planned.repartition("shard").sortWithinPartitions("shard", "page_id")
+    notes = find_revisits(pages).selectExpr("page_id", "null AS url", "null AS html", "refers_to")
+    rows = notes.union(pages.selectExpr("page_id", "url", "html", "null AS refers_to"))
+    ordered = _shards(pages, rows, shard_bytes).repartition("shard").sortWithinPartitions("shard", "page_id", F.isnull("refers_to"))
     manifest = ordered.mapInArrow(write, "file string, shard int, records bigint, bytes bigint, sha1 string")
     manifest.write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.parquet(f"{folder}/manifest")
