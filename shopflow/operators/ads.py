@@ -16,7 +16,7 @@ from shopflow.functions.payloads import pairs_payload
 from shopflow.schemas import AD_CLICK_COLUMNS
 
 MAX_EPOCH_MS = 253_402_300_799_999  # 9999-12-31 23:59:59.999 UTC
-EPOCH_MS_PATTERN = r"^[0-9]{1,15}$"
+EPOCH_MS_PATTERN = r"^[0-9]{1,15}\z"
 MS_PER_DAY = 86_400_000
 MS_PER_MINUTE = 60_000
 DEFAULT_THRESHOLD = 1000

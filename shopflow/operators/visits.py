@@ -25,8 +25,7 @@ DEFAULT_END_AGE = 50
 
 def _iso(d: str | dt.date) -> str:
     text = d.isoformat() if isinstance(d, dt.date) else str(d).strip()
-    dt.date.fromisoformat(text)
-    return text
+    return dt.date.fromisoformat(text).isoformat()
 
 
 def date_in_range(start_date: str | dt.date | None, end_date: str | dt.date | None) -> Column:

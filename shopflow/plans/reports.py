@@ -171,7 +171,7 @@ def top_categories(
         return top
     path = f"{new_run_folder(spark, 'top_categories')}/category_top"
     sinks.append_table(top, path)
-    return spark.read.parquet(path).where(F.col("task_id") == run_id)
+    return spark.read.schema(top.schema).parquet(path).where(F.col("task_id") == run_id)
 
 
 def task_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +180,7 @@ def task_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     # at most ten rows per task: one file per task partition
     top = tsk.task_top_categories(*_task_inputs(spark, data_dir)).repartition("task_id")
     sinks.write_keyed(top, path, ["task_id"])
-    return spark.read.parquet(path).select(
+    return spark.read.schema(top.schema).parquet(path).select(
         "task_id", "rank", "category_id", "click_count", "order_count", "pay_count"
     )
 
@@ -220,7 +220,7 @@ def offline_report(spark: SparkSession, data_dir: str, result_path: str | None =
     # at most a hundred rows per task: one file per task partition
     report = tsk.offline_report(visits, users, conditions).repartition("task_id")
     sinks.write_keyed(report, f"{folder}/category_sessions", ["task_id"])
-    return spark.read.parquet(f"{folder}/category_sessions").select(
+    return spark.read.schema(report.schema).parquet(f"{folder}/category_sessions").select(
         "task_id", "category_id", "category_total", "session_id", "session_count", "rank"
     )
 

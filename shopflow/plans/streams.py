@@ -1,7 +1,7 @@
 """Streaming jobs over a stored log: ``job(spark, data_dir, ...) -> DataFrame``.
 
 Each job replays ``<data_dir>/<table>.parquet`` as a file stream (declared
-schema, one file per trigger), runs the streaming query until everything
+schema, one micro-batch), runs the streaming query until everything
 available is consumed, and returns the table the stream maintains. Run
 folders (checkpoints and output tables) are fresh folders under the shared
 checkpoint folder. On a live deployment the same classes take a Kafka or
@@ -26,19 +26,20 @@ from shopflow.streaming.token_stream import TokenStream
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, files_per_trigger: int = 1) -> DataFrame:
+def replay(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A file stream over ``<data_dir>/<table>.parquet`` with the table's declared schema.
 
-    The table may be one Parquet file or a folder of part files; a folder is
-    streamed ``files_per_trigger`` files per micro-batch, which bounds the
-    size of each micro-batch. The stored schema is checked first, so a
-    changed column type fails the job instead of streaming NULLs.
+    The table may be one Parquet file or a folder of part files. Part files are
+    not cut by arrival time, so all of them make one micro-batch, in which the
+    jobs put rows in order of arrival: the result doesn't depend on the files.
+    The stored schema is checked first, so a changed column type fails the job
+    instead of streaming NULLs.
     """
     stored = read_table(spark, data_dir, table)
     path = table_path(data_dir, table)
     files = stored.inputFiles()
     one_file = len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").rsplit("/", 1)[-1])
-    reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(TABLES[table])
     if one_file:
         return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
     return reader.parquet(path)

@@ -77,3 +77,9 @@ def test_format_round_trip(spark):
     again = parse_ad_log(formatted)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, clicks.collect()))
     assert formatted.where(F.col("log_id") == 3).first()["value"] == "0 x y z 1"
+
+
+def test_a_final_newline_is_no_part_of_a_value(spark):
+    texts = spark.createDataFrame([("2026-03-05\n", "2026-03-05 10:00:00\n")], "d string, t string")
+    row = texts.select(strict_date("d").alias("d"), strict_time_ms("t").alias("t")).first()
+    assert (row.d, row.t) == (None, None)

@@ -71,3 +71,10 @@ def test_per_task_reports(spark):
     assert rows(report) == rows(cat.top_category_sessions(one))
     top = tsk.task_top_categories(visits, users, conds).where("task_id = 't1'").drop("task_id")
     assert rows(top) == rows(cat.top_categories(cat.category_counts(one)).drop("task_id"))
+
+
+def test_conditions_must_be_one_json_object(spark):
+    texts = ['{"startAge":20}', "{'startAge':20}", '{"startAge":20} xyz', '{"a":1} {"b":2}', '{"a":1},{"b":2}', "[]", '{"startAge":"20\\n"}']
+    tasks = spark.createDataFrame([(f"00{i}", text) for i, text in enumerate(texts)], "task_id string, condition_json string")
+    valid = {row.task_id: row.valid for row in parse_job_conditions(tasks).collect()}
+    assert [valid[f"00{i}"] for i in range(len(texts))] == [True, *[False] * 6]
