@@ -125,23 +125,34 @@ def _document_features(found: Tokens, chance: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(counts)), np.log(top / (1 - top)) / 5, np.log1p(likely), np.log1p(counts) / 5])
 
 
-def _token_labels(found: Tokens, toxic: np.ndarray) -> np.ndarray:
-    """Tokens of toxic texts with a spelling that is far commoner in toxic texts."""
-    counts = np.diff(found.first)
-    text = np.repeat(np.arange(len(counts)), counts)
-    size = 1 << FEATURE_BITS
-    guilty = np.zeros(found.features.shape[1], bool)
-    odds = toxic.sum() / max(1, (~toxic).sum())
-    for kind in found.features:
-        seen = np.unique(text.astype(np.int64) * size + kind)
-        of_toxic = toxic[seen // size]
-        bad = np.bincount((seen % size)[of_toxic], minlength=size)
-        good = np.bincount((seen % size)[~of_toxic], minlength=size)
+def _parts(texts: pa.Array, toxic: np.ndarray) -> list[tuple[Tokens, np.ndarray]]:
+    """The tokens and labels of some texts, a slice of texts at a time, which bounds the memory."""
+    whole = pa.RecordBatch.from_arrays([texts, pa.array(toxic)], names=["text", "toxic"])
+    slices = text_slices(iter([whole]), limit=_SLICE)
+    return [(tokens(x.column("text")), x.column("toxic").to_numpy(zero_copy_only=False)) for x in slices]
+
+
+def _token_labels(parts: list[tuple[Tokens, np.ndarray]]) -> list[np.ndarray]:
+    """Tokens of toxic texts with a spelling that is much commoner in toxic texts."""
+    if not parts:
+        return []
+    toxic = np.concatenate([known for _, known in parts])
+    odds, size = toxic.sum() / max(1, (~toxic).sum()), 1 << FEATURE_BITS
+    texts = [np.repeat(np.arange(len(known)), np.diff(found.first)) for found, known in parts]
+    guilty = [np.zeros(len(text), bool) for text in texts]
+    for kind in range(len(parts[0][0].features) if parts else 0):
+        bad, good = np.zeros(size), np.zeros(size)
+        for (found, known), text in zip(parts, texts, strict=True):
+            seen = np.unique(text.astype(np.int64) * size + found.features[kind])
+            of_toxic = known[seen // size]
+            bad += np.bincount((seen % size)[of_toxic], minlength=size)
+            good += np.bincount((seen % size)[~of_toxic], minlength=size)
         expected = np.maximum((bad + good) * toxic.mean(), 1e-9)
         surprise = bad * np.log(np.maximum(bad, 1) / expected) - (bad - expected)
-        lift = bad / ((good + 0.5) * odds)
-        guilty |= ((lift >= LIFT) & (surprise > SURPRISE))[kind]
-    return guilty & toxic[text]
+        telling = (bad >= LIFT * (good + 0.5) * odds) & (surprise > SURPRISE)
+        for (found, _), own in zip(parts, guilty, strict=True):
+            own |= telling[found.features[kind]]
+    return [own & known[text] for (_, known), text, own in zip(parts, texts, guilty, strict=True)]
 
 
 def _logistic(inputs: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -164,28 +175,36 @@ def _logistic(inputs: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 12) -> Crf:
     """Fit the chain on two thirds of the texts and the document scores on the others."""
+    if not len(texts):  # nothing to learn from: no document is taken for toxic
+        return Crf(np.full(1 << FEATURE_BITS, -0.5), np.zeros((2, 2)), np.array([-5.0, 0.0, 0.0, 0.0]))
     own = np.arange(len(texts)) % 3 != 0
-    found = tokens(texts.filter(pa.array(own)))
-    label = _token_labels(found, toxic[own]).astype(float)
+    parts = _parts(texts.filter(pa.array(own)), toxic[own])
+    labels = [x.astype(float) for x in _token_labels(parts)]
     size = 1 << FEATURE_BITS
-    model = Crf(np.zeros(size), np.zeros((2, 2)), np.zeros(4))
-    model.weights -= 0.5
-    row, column, rows = _chains(found.first)
-    state = np.full((CHAIN, rows), -1)
-    state[column, row] = label
-    a, b = state[:-1][state[1:] >= 0], state[1:][state[1:] >= 0]
-    observed = np.bincount(2 * a + b, minlength=4).reshape(2, 2)
-    used, squares, moved = found.features.ravel(), np.full(size, 1e-6), np.full((2, 2), 1e-6)
+    model = Crf(np.full(size, -0.5), np.zeros((2, 2)), np.zeros(4))
+    observed = np.zeros((2, 2))
+    for (found, _), label in zip(parts, labels, strict=True):
+        row, column, rows = _chains(found.first)
+        state = np.full((CHAIN, rows), -1)
+        state[column, row] = label
+        real = state[1:] >= 0
+        observed += np.bincount(2 * state[:-1][real] + state[1:][real], minlength=4).reshape(2, 2)
+    squares, moved = np.full(size, 1e-6), np.full((2, 2), 1e-6)
     for _ in range(rounds):
-        chance, expected = model.marginals(found)
-        slope = np.bincount(used, np.tile(label - chance, len(found.features)), minlength=size) - 0.01 * (model.weights + 0.5)
+        slope, turn = -0.01 * (model.weights + 0.5), observed - 0.01 * model.moves
+        for (found, _), label in zip(parts, labels, strict=True):
+            chance, expected = model.marginals(found)
+            turn = turn - expected
+            for kind in found.features:
+                slope += np.bincount(kind, label - chance, minlength=size)
         squares += slope**2
         model.weights += 0.3 * slope / np.sqrt(squares)
-        slope = observed - expected - 0.01 * model.moves
-        moved += slope**2
-        model.moves += 0.1 * slope / np.sqrt(moved)
-    found = tokens(texts.filter(pa.array(~own)))
-    known, inputs = toxic[~own], _document_features(found, model.marginals(found)[0])
+        moved += turn**2
+        model.moves += 0.1 * turn / np.sqrt(moved)
+    known, inputs = toxic[~own], [np.zeros((0, 4))]
+    for found, _ in _parts(texts.filter(pa.array(~own)), known):
+        inputs.append(_document_features(found, model.marginals(found)[0]))
+    inputs = np.concatenate(inputs)
     model.document = _logistic(inputs, known)
     return model
 
