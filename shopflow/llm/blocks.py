@@ -1,0 +1,111 @@
+"""Links between documents that share a band but still lie in different components.
+
+Such documents come in families: many edits of one text, most of them linked, and
+some too far from all others. To be sure of those, each must be compared with the
+whole family, in every band that they share. So documents are dealt into blocks by
+family, a block is compared with another once, whatever bands they share, and a
+task gets two blocks of bounded size. Blocks of one large component are never
+compared with each other.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shopflow.llm.tables import keep
+from shopflow.llm.words import shingle_sets
+
+#: Documents, and shingles, in a block, on average.
+BLOCK_DOCS = 512
+BLOCK_SHINGLES = 1 << 19
+_TILE = 4096
+
+
+def _holds(sets: tuple[np.ndarray, np.ndarray], shingles: np.ndarray) -> np.ndarray:
+    """A row for each set, with 1 for each of the sorted ``shingles`` that it holds."""
+    hashes, cuts = sets
+    place = np.searchsorted(shingles, hashes)
+    found = np.flatnonzero(shingles[np.minimum(place, len(shingles) - 1)] == hashes)
+    out = np.zeros((len(cuts) - 1, len(shingles)), np.float32)
+    out[np.searchsorted(cuts, found, "right") - 1, place[found]] = 1
+    return out
+
+
+def common_shingles(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """How many shingles each set on the left shares with each on the right."""
+    shared = np.intersect1d(left[0], right[0])
+    counts = np.zeros((len(left[1]) - 1, len(right[1]) - 1), np.int64)
+    for at in range(0, len(shared), _TILE):
+        tile = shared[at : at + _TILE]
+        counts += (_holds(left, tile) @ _holds(right, tile).T).astype(np.int64)
+    return counts
+
+
+def _smallest_reached(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest id that each row and column reaches over the links of a matrix."""
+    while True:
+        far = np.iinfo(np.int64).max
+        new_right = np.minimum(right, np.where(linked, left[:, None], far).min(axis=0, initial=far))
+        new_left = np.minimum(left, np.where(linked, new_right, far).min(axis=1, initial=far))
+        if (new_left == left).all() and (new_right == right).all():
+            return left, right
+        left, right = new_left, new_right
+
+
+def _blocks(apart: DataFrame, sets: DataFrame) -> DataFrame:
+    """``doc_id, component, block``: large components have blocks of their own, others share a family's."""
+    homes = apart.groupBy("doc_id").agg(F.min("component").alias("component"), F.min("family").alias("family"))
+    homes = keep(homes.join(sets.select("doc_id", "n_shingles"), "doc_id"), "homes")
+    large = homes.groupBy("family", "component").count().where(F.col("count") >= BLOCK_DOCS)
+    pooled = homes.join(large.select("family", "component", F.col("component").alias("own")), ["family", "component"], "left")
+    pooled = pooled.withColumn("pool", F.xxhash64("family", F.col("own").isNull(), "own"))
+    needed = F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)
+    shares = pooled.groupBy("pool").agg(F.ceil(needed).alias("blocks"))
+    block = F.xxhash64("pool", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    return keep(pooled.join(shares, "pool").select("doc_id", "component", block.alias("block")), "blocks")
+
+
+def links_across(placed: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``a, b`` that join documents of different components, all their links considered.
+
+    ``placed`` has ``key, doc_id, component`` for every band ``key`` of a document,
+    ``sets`` each document's ``n_shingles``, ``docs`` its ``text``. The result holds, for
+    each two blocks, every document with a link and the smallest one that it reaches
+    there, so it connects what the links connect without listing them all.
+    """
+    ends = placed.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.min("doc_id").alias("family")
+    )
+    apart = keep(placed.join(ends.where("low < high").select("key", "family"), "key"), "apart")
+    blocks = _blocks(apart, sets)
+
+    spread = apart.select("key", "doc_id").join(blocks, "doc_id").groupBy("key", "block")
+    spread = keep(spread.agg(F.min("component").alias("low"), F.max("component").alias("high")), "spread")
+    one, two = (spread.select("key", *[F.col(x).alias(f"{x}_{n}") for x in ("block", "low", "high")]) for n in (1, 2))
+    differ = F.least("low_1", "low_2") < F.greatest("high_1", "high_2")
+    meetings = keep(one.join(two, "key").where("block_1 <= block_2").where(differ).select("block_1", "block_2").distinct(), "meetings")
+
+    def linked(table: pa.Table) -> pa.Table:
+        first, second = table.column("block_1")[0].as_py(), table.column("block_2")[0].as_py()
+        block = table.column("block").to_numpy()
+        sides = [table.filter(pa.array(block == x)) for x in (first, second)]
+        (left, at), (right, to) = (shingle_sets(x.column("text").combine_chunks(), size) for x in sides)
+        common = common_shingles((left, at), (right, to))
+        union = np.diff(at)[:, None] + np.diff(to) - common
+        ids, components = ([x.column(name).to_numpy() for x in sides] for name in ("doc_id", "component"))
+        close = (100 * common >= percent * union) & (components[0][:, None] != components[1])
+        least = _smallest_reached(close, *ids)
+        a, b = np.concatenate(least), np.concatenate(ids)
+        return pa.table({"a": a[a < b], "b": b[a < b]})
+
+    sides = F.explode(F.array_distinct(F.array("block_1", "block_2"))).alias("block")
+    texts = docs.select("doc_id", "text").join(blocks, "doc_id")
+    return (
+        meetings.select("block_1", "block_2", sides)
+        .join(texts, "block")
+        .groupBy("block_1", "block_2")
+        .applyInArrow(linked, "a bigint, b bigint")
+    )

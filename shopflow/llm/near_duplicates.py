@@ -11,9 +11,9 @@ others, the full sets are compared.
 
 Documents with equal sets stand for one another throughout, so exact copies cost no
 comparisons. In a band, each set is first compared with one leader only. Once the
-links found so far have joined sets into components, the pairs of a band that still
-lie in different components are compared as well, so no link between components is
-missed for want of a comparison.
+links found so far have joined sets into components, the sets of a band that still
+lie in different components are compared as well, block by block, so no link between
+components is missed for want of a comparison.
 """
 
 from __future__ import annotations
@@ -26,17 +26,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.llm.blocks import links_across
 from shopflow.llm.components import connected_components
 from shopflow.llm.fingerprints import fill_empty_bins
 from shopflow.llm.tables import keep
-from shopflow.llm.words import (
-    distinct_per_text,
-    mix64,
-    shingle_hashes,
-    split_words,
-    text_slices,
-    word_hashes,
-)
+from shopflow.llm.words import distinct_per_text, mix64, shingle_sets, text_slices
 
 BUCKET_BITS = 8
 BUCKETS = 1 << BUCKET_BITS
@@ -46,12 +40,8 @@ BAND_REGISTERS = 6
 CHANCE = 2 / 3 / (1 << MANTISSA_BITS)
 #: Standard errors by which an estimate may fall short before a pair is dropped.
 MARGIN = 4
-
-
-def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct shingles of ``size`` words, A-Z in lower case, as sorted hashes."""
-    words = split_words(texts, lower=True)
-    return distinct_per_text(*shingle_hashes(word_hashes(words), words.first, size))
+#: Orders in which a band's leader may come first. Few, so that similar sets have few leaders between them.
+ORDERS = 4
 
 
 def registers(hashes: np.ndarray, cuts: np.ndarray) -> np.ndarray:
@@ -156,30 +146,25 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     bands = (
         sets.select("doc_id", band.alias("band")).select("doc_id", F.xxhash64("band.i", "band.part").alias("key"))
     )
-    turn = F.struct(F.xxhash64("key", "doc_id").alias("turn"), "doc_id")  # another leader in every band
+    turn = F.struct(F.xxhash64(F.pmod("key", F.lit(ORDERS)), "doc_id").alias("turn"), "doc_id")
     shared = bands.groupBy("key").agg(F.min(turn)["doc_id"].alias("leader"), F.count("*").alias("n")).where("n > 1")
     members = keep(bands.join(shared.select("key", "leader"), "key"), "bands")
 
     own = sets.select(F.col("doc_id").alias("a"), F.col("registers").alias("ra"), F.col("n_shingles").alias("na"))
     other = sets.select(F.col("doc_id").alias("b"), F.col("registers").alias("rb"), F.col("n_shingles").alias("nb"))
 
-    def links(pairs: DataFrame) -> DataFrame:
-        ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
-        likely = keep(ordered.join(own, "a").join(other, "b").where(_likely(percent / 100)).select("a", "b"), "pairs")
-        asked = keep(likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct(), "asked")
-        texts = keep(docs.select("doc_id", "text").join(asked, "doc_id", "left_semi"), "texts")
-        return keep(_compare(likely, texts, size, percent), "links")
+    pairs = members.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
+    likely = pairs.where("a < b").distinct().join(own, "a").join(other, "b").where(_likely(percent / 100))
+    likely = keep(likely.select("a", "b"), "pairs")
+    asked = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
+    texts = keep(docs.select("doc_id", "text").join(asked, "doc_id", "left_semi"), "texts")
+    found = keep(_compare(likely, texts, size, percent), "links")
 
-    found = links(members.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
     groups = connected_components(found)
     placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
-    placed = keep(placed, "placed")
-    open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = keep(placed.join(open_keys.select("key"), "key"), "apart")
-    a, b = (apart.select("key", F.col("doc_id").alias(x), F.col("component").alias(f"c{x}")) for x in "ab")
-    more = links(a.join(b, "key").where("ca < cb").select("a", "b"))
+    more = keep(links_across(keep(placed, "placed"), sets, docs, size, percent), "links")
     if not more.isEmpty():
         groups = connected_components(found.union(more))
 
