@@ -68,11 +68,11 @@ def _blocks(apart: DataFrame, sets: DataFrame) -> DataFrame:
     return keep(pooled.join(shares, "pool").select("doc_id", "component", block.alias("block")), "blocks")
 
 
-def links_across(placed: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def links_across(placed: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """``a, b`` that join documents of different components, all their links considered.
 
     ``placed`` has ``key, doc_id, component`` for every band ``key`` of a document,
-    ``sets`` each document's ``n_shingles``, ``docs`` its ``text``. The result holds, for
+    ``sets`` each document's ``n_shingles``, ``texts`` its ``text``. The result holds, for
     each two blocks, every document with a link and the smallest one that it reaches
     there, so it connects what the links connect without listing them all.
     """
@@ -102,10 +102,9 @@ def links_across(placed: DataFrame, sets: DataFrame, docs: DataFrame, size: int,
         return pa.table({"a": a[a < b], "b": b[a < b]})
 
     sides = F.explode(F.array_distinct(F.array("block_1", "block_2"))).alias("block")
-    texts = docs.select("doc_id", "text").join(blocks, "doc_id")
     return (
         meetings.select("block_1", "block_2", sides)
-        .join(texts, "block")
+        .join(texts.join(blocks, "doc_id"), "block")
         .groupBy("block_1", "block_2")
         .applyInArrow(linked, "a bigint, b bigint")
     )

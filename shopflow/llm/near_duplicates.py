@@ -156,7 +156,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     pairs = members.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
     likely = pairs.where("a < b").distinct().join(own, "a").join(other, "b").where(_likely(percent / 100))
     likely = keep(likely.select("a", "b"), "pairs")
-    asked = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
+    asked = members.select("doc_id").distinct()  # both comparisons read these texts, not all
     texts = keep(docs.select("doc_id", "text").join(asked, "doc_id", "left_semi"), "texts")
     found = keep(_compare(likely, texts, size, percent), "links")
 
@@ -164,7 +164,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
-    more = keep(links_across(keep(placed, "placed"), sets, docs, size, percent), "links")
+    more = keep(links_across(keep(placed, "placed"), sets, texts, size, percent), "links")
     if not more.isEmpty():
         groups = connected_components(found.union(more))
 
