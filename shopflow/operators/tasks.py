@@ -1,10 +1,10 @@
 """Per-task reports: one plan for all report tasks at once.
 
 Each valid task selects visits by a date range and a user age range. Rather
-than running one job per task, the tasks are expanded to the dates they
-cover (clipped to the dates present in the visits) and equi-joined to the
-rows on the date key, then filtered on age. A row is repeated once per task
-that selects it, and no row-by-task nested loop is ever planned. Tasks
+than running one job per task, each distinct date in the visits is matched
+with the tasks whose range holds it, and these pairs are equi-joined to the
+rows on the date, then filtered on age. A row is repeated once per task
+that selects it, and rows are never compared with tasks one by one. Tasks
 without any date bound also take the visits whose date is missing or
 malformed.
 """
@@ -46,20 +46,13 @@ def attach_tasks(rows: DataFrame, users: DataFrame, conditions: DataFrame) -> Da
     """
     tasks = valid_tasks(conditions)
     dated = rows.withColumn("_vdate", strict_date("date"))
-    # one small aggregate gives the first and last valid visit date
-    first, last = dated.agg(F.min("_vdate"), F.max("_vdate")).first()
-    lo = F.lit(first).cast("date")
-    hi = F.lit(last).cast("date")
-    start = F.greatest(F.coalesce(F.col("start_date"), lo), lo)
-    stop = F.least(F.coalesce(F.col("end_date"), hi), hi)
-    days = F.when(start <= stop, F.sequence(start, stop)).otherwise(F.array().cast("array<date>"))
-    task_days = tasks.select(
-        "task_id", "start_age", "end_age", F.explode(days).alias("_d")
-    ).select("task_id", "start_age", "end_age", _date_key(F.col("_d")).alias("_dkey"))
-    undated = tasks.where(F.col("start_date").isNull() & F.col("end_date").isNull()).select(
-        "task_id", "start_age", "end_age", F.lit(NO_DATE_KEY).alias("_dkey")
+    days = dated.select("_vdate").distinct()
+    undated = F.col("start_date").isNull() & F.col("end_date").isNull()
+    after_start = F.col("start_date").isNull() | (F.col("_vdate") >= F.col("start_date"))
+    before_end = F.col("end_date").isNull() | (F.col("_vdate") <= F.col("end_date"))
+    task_keys = days.join(tasks, undated | (after_start & before_end)).select(
+        "task_id", "start_age", "end_age", _date_key(F.col("_vdate")).alias("_dkey")
     )
-    task_keys = task_days.unionByName(undated)
 
     aged = dated.withColumn("_dkey", _date_key(F.col("_vdate"))).join(
         users.select("user_id", F.col("age").alias("_age")), "user_id", "inner"

@@ -96,9 +96,9 @@ VISIT_ISSUES = [
 def validate_visits(visits: DataFrame, users: DataFrame, cities: DataFrame) -> DataFrame:
     """Count visit rows per data-quality issue: ``issue, rows``, all nine issues present.
 
-    Exact repeats are found by grouping on all 13 columns (NULLs group
-    together), pre-aggregated before the shuffle. User and city membership are
-    left semi lookups against the distinct ids.
+    Rows are counted per user and city before the shuffle, and these counts are then
+    looked up among the known users and cities. Repeats (all 13 columns equal, NULLs
+    too) are counted by a SHA-256 digest of the row, so no whole row is shuffled.
     """
     known_users = users.select("user_id").distinct().withColumn("_known_user", F.lit(True))
     known_cities = cities.select("city_id").distinct().withColumn("_known_city", F.lit(True))
@@ -112,39 +112,33 @@ def validate_visits(visits: DataFrame, users: DataFrame, cities: DataFrame) -> D
     action_ms = strict_time_ms("action_time")
     date_parsed = strict_date("date")
 
-    grouped = visits.groupBy(*VISIT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    flagged = (
-        grouped.join(known_users, "user_id", "left")
-        .join(known_cities, "city_id", "left")
-        .select(
-            "copies",
-            action_ms.isNull().alias("bad_action_time"),
-            F.col("date").isNull().alias("null_date"),
-            (
-                date_parsed.isNotNull()
-                & action_ms.isNotNull()
-                & (date_parsed != strict_time_day("action_time"))
-            ).alias("date_mismatch"),
-            F.col("_known_user").isNull().alias("unknown_user"),
-            F.col("_known_city").isNull().alias("unknown_city"),
-            (
-                has_bad_piece("order_category_ids")
-                | has_bad_piece("order_product_ids")
-                | has_bad_piece("pay_category_ids")
-                | has_bad_piece("pay_product_ids")
-            ).alias("bad_list_piece"),
-            (n_signals == 0).alias("no_action"),
-            (n_signals >= 2).alias("multi_action"),
-        )
+    row_issues = {
+        "bad_action_time": action_ms.isNull(),
+        "null_date": F.col("date").isNull(),
+        "date_mismatch": date_parsed.isNotNull()
+        & action_ms.isNotNull()
+        & (date_parsed != strict_time_day("action_time")),
+        "bad_list_piece": has_bad_piece("order_category_ids")
+        | has_bad_piece("order_product_ids")
+        | has_bad_piece("pay_category_ids")
+        | has_bad_piece("pay_product_ids"),
+        "no_action": n_signals == 0,
+        "multi_action": n_signals >= 2,
+    }
+    counted = visits.groupBy("user_id", "city_id").agg(
+        F.count("*").alias("rows"), *[F.count_if(found).alias(issue) for issue, found in row_issues.items()]
     )
-    sums = [
-        F.coalesce(F.sum(F.when(F.col(i), F.col("copies")).otherwise(0)), F.lit(0)).cast("bigint").alias(i)
-        for i in VISIT_ISSUES[:-1]
-    ]
-    sums.append(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("repeated_row"))
-    wide = flagged.agg(*sums)
-    stacked = ", ".join(f"'{i}', `{i}`" for i in VISIT_ISSUES)
-    return wide.selectExpr(f"stack({len(VISIT_ISSUES)}, {stacked}) as (issue, rows)")
+    looked_up = counted.join(known_users, "user_id", "left").join(known_cities, "city_id", "left")
+    totals = {issue: F.sum(issue) for issue in row_issues}
+    totals["unknown_user"] = F.sum(F.when(F.col("_known_user").isNull(), F.col("rows")))
+    totals["unknown_city"] = F.sum(F.when(F.col("_known_city").isNull(), F.col("rows")))
+    per_issue = looked_up.agg(*[F.coalesce(total, F.lit(0)).alias(issue) for issue, total in totals.items()])
+
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*VISIT_COLUMNS)), 256)).alias("digest")
+    copies = visits.groupBy(digest).agg((F.count("*") - 1).alias("repeats"))
+    repeated = copies.select(F.lit("repeated_row").alias("issue"), F.coalesce(F.sum("repeats"), F.lit(0)).alias("rows"))
+    stacked = ", ".join(f"'{issue}', `{issue}`" for issue in VISIT_ISSUES[:-1])
+    return per_issue.selectExpr(f"stack({len(totals)}, {stacked}) as (issue, rows)").union(repeated)
 
 
 def user_info_conflicts(users: DataFrame) -> DataFrame:

@@ -51,17 +51,24 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]
 
 
 def replace_managed_table(spark: SparkSession, df: DataFrame, database: str, name: str) -> None:
-    """Replace managed table ``database.name`` with ``df``; readers never see a mix.
+    """Replace the rows of managed table ``database.name`` with ``df`` in one catalog step.
 
-    The rows are written to a staging table first; only when that write has
-    committed is the old table dropped and the staging table renamed into its
-    place.
+    The rows go to a new folder beside the table; once that write has committed, the table
+    is pointed at it. So the table exists at every point, and a failed write leaves the old
+    rows. The old folder stays for readers that are still in it. Columns that differ from
+    the table's raise ``ValueError``.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    staging = f"{name}__staging_{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").format("parquet").saveAsTable(f"`{database}`.`{staging}`")
-    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-    spark.sql(f"ALTER TABLE `{database}`.`{staging}` RENAME TO `{database}`.`{name}`")
+    table = f"`{database}`.`{name}`"
+    if not spark.catalog.tableExists(table):
+        df.write.format("parquet").saveAsTable(table)
+        return
+    if spark.table(table).dtypes != df.dtypes:
+        raise ValueError(f"{database}.{name} has other columns than the rows to load")
+    root = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+    folder = f"{root}/{name}__{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
 
 
 def console_stream(df: DataFrame, rows: int = 10, trigger: dict | None = None):

@@ -35,6 +35,20 @@ def test_warehouse_load_replaces_tables_and_reads_back(spark, data_root, scratch
     assert not [t for t in spark.catalog.listTables(database) if "staging" in t.name]
 
 
+def test_a_failed_load_leaves_the_old_rows(spark, scratch):
+    database = f"wh_{os.path.basename(scratch).replace('-', '_')}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch}/warehouse'")
+    sinks.replace_managed_table(spark, spark.range(5), database, "numbers")
+    broken = spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("stop"))).alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        sinks.replace_managed_table(spark, broken, database, "numbers")
+    assert spark.table(f"{database}.numbers").count() == 5
+    with pytest.raises(ValueError, match="other columns"):
+        sinks.replace_managed_table(spark, spark.range(3).withColumnRenamed("id", "n"), database, "numbers")
+    sinks.replace_managed_table(spark, spark.range(7), database, "numbers")
+    assert spark.table(f"{database}.numbers").count() == 7
+
+
 def test_console_stream_runs_over_a_file_stream(spark, data_root):
     folder = f"{data_root}/sf0.001"
     lines = (
