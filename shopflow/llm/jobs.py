@@ -160,11 +160,11 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by how much more it is like good documents than like all.
 
     The target model is counted over the documents labelled as good, the background
-    model over all documents.
+    model over all documents; a document's own words are left out of both for its score.
     """
     docs = read(spark, data_dir, "documents", "doc_id", "text")
-    good = read(spark, data_dir, "labels", "doc_id", "quality").where("quality = 1").select("doc_id", F.lit(True).alias("is_target"))
-    return language_model.score(docs, language_model.fit(docs.join(good, "doc_id", "left")))
+    good = read(spark, data_dir, "labels", "doc_id", "quality").where("quality = 1").select("doc_id")
+    return language_model.score(docs, good)
 
 
 #: Documents scored at least this high are taken for toxic.
