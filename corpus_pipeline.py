@@ -2,12 +2,13 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame, which is stored
 as Parquet and read again as the next stage's ``docs``. All but the last return the
-columns that they were given.
+columns that they were given. Spark reads large files before small ones, so an order
+holds in the stored files only; the last stage turns it into a column.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm import toxicity
@@ -46,9 +47,21 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return apply_mix(docs, plan)
 
 
+def with_position(docs: DataFrame) -> DataFrame:
+    """Add ``position``, counted from 0 in the order in which the rows of ``docs`` were stored."""
+    stored = docs.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    number = F.regexp_extract("_file", r"^part-(\d+)", 1).try_cast("bigint")  # wider than five digits from 100,000 files on
+    files = stored.groupBy("_file").agg(F.count("*").alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy(number, "_file")) - F.col("_rows")
+    placed = stored.join(F.broadcast(files.select("_file", before.alias("_before"))), "_file")
+    return placed.select(*docs.columns, (F.col("_before") + F.col("_row")).alias("position"))
+
+
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``doc_id, ids, text``: byte-level BPE ids and the text that they decode to."""
-    return encode_documents(docs).select("doc_id", "ids", F.col("decoded").cast("string").alias("text"))
+    """``doc_id, ids, text, position``: byte-level BPE ids, the text that they decode to, and the place in training order."""
+    placed = with_position(docs).select(F.struct("doc_id", "position").alias("at"), "text")
+    coded = encode_documents(placed, id_column="at")
+    return coded.select("at.doc_id", "ids", F.col("decoded").cast("string").alias("text"), "at.position")
 
 
 STAGES = [
