@@ -33,7 +33,7 @@ def running_counts(
     carried over from earlier input. Tokens absent from it start at 0.
     """
     slab = F.floor(F.unix_millis(F.col("arrival_ts")) / (slab_seconds * 1000)).cast("bigint")
-    occ = occurrences.withColumn("slab", slab)
+    occ = occurrences.withColumn("slab", F.coalesce(slab, F.lit(2**63 - 1)))  # lines without a time come last
     per_slab = occ.groupBy("token", "slab").agg(F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(
         Window.partitionBy("token").orderBy("slab").rowsBetween(Window.unboundedPreceding, -1)

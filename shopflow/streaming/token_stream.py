@@ -1,75 +1,28 @@
-"""Seeded running token counts as a stateful stream.
-
-Lines are split into token occurrences, each occurrence is joined to the
-seed table (a stream-static left join), and ``applyInPandasWithState`` keeps
-one count per token in the query's state store. For every micro-batch a
-token's occurrences are ordered by arrival time, line id and position and
-numbered on from the stored count (or from the seed, the first time the
-token is seen). The state is checkpointed after each micro-batch and the
-rows go to a file sink, so a restart neither recounts nor skips a line.
-
-Per micro-batch a token's occurrences are handled in one task; their number
-is bounded by the trigger's size limit (``maxFilesPerTrigger`` or the
-source's offsets per trigger).
+"""Seeded running token counts as a stream.
+
+Each micro-batch splits its lines into token occurrences, orders them by arrival
+time, line id and position, and numbers them on from the counts that earlier
+micro-batches carried over (or from the seeds). The numbering is that of
+:func:`shopflow.operators.tokens.running_counts`: a token's occurrences are cut
+into time slabs, so a frequent token is spread over many tasks.
+
+The carried counts are a table keyed by micro-batch. Every :data:`FULL_EVERY`
+micro-batches all tokens are written, in between only those that occurred, so the
+work of a micro-batch doesn't grow with the stream's age. A replayed micro-batch
+replaces its first attempt and reads earlier ones only, so a restart neither
+recounts nor skips a line.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from shopflow.operators.tokens import token_occurrences
-
-# The state function ships to the Python workers by value, so they need no
-# copy of this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-OUTPUT_SCHEMA = "line_id long, position int, token string, running_count long"
-STATE_SCHEMA = "count long"
+from shopflow.operators.tokens import running_counts, token_occurrences, token_totals
+from shopflow.sources.sinks import write_keyed
 
-
-def _number_occurrences(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    (token,) = key
-    frame = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        start = int(state.get[0])
-    else:
-        seed = frame["initial_count"].iloc[0]
-        start = 0 if pd.isna(seed) else int(seed)
-    frame = frame.sort_values(["arrival_ts", "line_id", "position"], kind="mergesort")
-    running = start + np.arange(1, len(frame) + 1, dtype=np.int64)
-    state.update((start + len(frame),))
-    yield pd.DataFrame(
-        {
-            "line_id": frame["line_id"].to_numpy(dtype=np.int64),
-            "position": frame["position"].to_numpy(dtype=np.int32),
-            "token": token,
-            "running_count": running,
-        }
-    )
-
-
-def token_count_stream(lines: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Streaming DataFrame of ``line_id, position, token, running_count`` from a line stream."""
-    occurrences = token_occurrences(lines).join(
-        seeds.select("token", "initial_count"), "token", "left"
-    )
-    return occurrences.groupBy("token").applyInPandasWithState(
-        _number_occurrences,
-        outputStructType=OUTPUT_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+#: Micro-batches from one writing of all tokens to the next.
+FULL_EVERY = 100
 
 
 class TokenStream:
@@ -80,18 +33,33 @@ class TokenStream:
         self.root = root
         self.seeds = seeds
 
+    def _carried(self, batch_id: int) -> DataFrame:
+        """``token, initial_count`` before micro-batch ``batch_id``."""
+        if batch_id == 0:
+            return self.seeds.select("token", "initial_count")
+        full = (batch_id - 1) // FULL_EVERY * FULL_EVERY
+        totals = self.spark.read.schema("token string, total bigint, batch_id bigint").parquet(f"{self.root}/totals")
+        recent = totals.where(F.col("batch_id").between(full, batch_id - 1))
+        return recent.groupBy("token").agg(F.max_by("total", "batch_id").alias("initial_count"))
+
+    def process_batch(self, lines: DataFrame, batch_id: int) -> None:
+        """Number the occurrences of one micro-batch and carry the counts on."""
+        occurrences, carried = token_occurrences(lines), self._carried(batch_id)
+        totals = token_totals(occurrences, carried)
+        if batch_id % FULL_EVERY:
+            totals = totals.join(occurrences.select("token").distinct(), "token", "left_semi")
+        numbered = running_counts(occurrences, carried)
+        for rows, table in ((totals, "totals"), (numbered, "counts")):
+            write_keyed(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{self.root}/{table}", ["batch_id"])
+
     def start(self, lines: DataFrame, trigger: dict | None = None):
         return (
-            token_count_stream(lines, self.seeds)
-            .writeStream.format("parquet")
-            .outputMode("append")
-            .option("path", f"{self.root}/counts")
+            lines.writeStream.foreachBatch(self.process_batch)
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**(trigger or {"processingTime": "2 seconds"}))
             .start()
         )
 
     def counts(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/counts").select(
-            "line_id", "position", "token", F.col("running_count").cast("bigint")
-        )
+        schema = "line_id bigint, position int, token string, running_count bigint, batch_id bigint"
+        return self.spark.read.schema(schema).parquet(f"{self.root}/counts").drop("batch_id")

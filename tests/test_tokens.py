@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 
 from shopflow.operators.tokens import running_token_counts, token_state_snapshot
 from shopflow.schemas import TOKEN_LINES, TOKEN_SEEDS
+from shopflow.streaming import token_stream
 from shopflow.streaming.token_stream import TokenStream
 from tests.conftest import rows
 
@@ -92,3 +93,18 @@ def test_stream_over_triggers_and_restart(spark, scratch):
     os.replace(f"{scratch}/rest/part-0002.parquet", f"{scratch}/lines/part-0002.parquet")
     stream = run(spark, f"{scratch}/out", f"{scratch}/lines")
     assert rows(stream.counts()) == brute_force(data, {"hello": 1, "world": 1})
+
+
+def test_stream_keeps_no_group_per_token_and_carries_counts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(token_stream, "FULL_EVERY", 2)
+    data = sorted(random_lines(8), key=lambda r: (r[1], r[0])) + [(7000, None, "hello\tlate"), (7001, None, "hello")]
+    write_line_files(f"{scratch}/lines", data, [range(k, min(k + 61, len(data))) for k in range(0, len(data), 61)])
+    stream = TokenStream(spark, f"{scratch}/out", seeds(spark))
+    source = spark.readStream.schema(TOKEN_LINES).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/lines")
+    query = stream.start(source, {"availableNow": True})
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 5
+    assert all(not progress["stateOperators"] for progress in query.recentProgress)
+    timed = brute_force(data[:-2], {"hello": 1, "world": 1})
+    hello = max(count for *_, token, count in timed if token == "hello")
+    assert rows(stream.counts()) == sorted([*timed, (7000, 1, "hello", hello + 1), (7000, 2, "late", 1), (7001, 1, "hello", hello + 2)])
