@@ -28,9 +28,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word runs."""
+    """One document of each group that shares four fifths of its five-word runs.
+
+    Of several rows with the same ``doc_id`` the least one stays; rows without an id all stay.
+    """
     kept = near_duplicates(docs, size=5, percent=80).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    rest = F.struct(*(x for x in docs.columns if x != "doc_id"))
+    once = docs.join(kept, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(rest).alias("rest")).select("doc_id", "rest.*")
+    return once.select(*docs.columns).union(docs.where("doc_id IS NULL"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

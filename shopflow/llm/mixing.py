@@ -138,7 +138,9 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
     Only whole documents are given out: of a last, partial pass those of which at
     least half is taken. Returns the columns of ``docs``; ``doc_id`` must be unique.
+    Documents without an id can't be told apart in the plan: each comes once, halfway.
     """
     whole = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size")).cast("int")).otherwise(F.size("positions"))
     due = plan.select("doc_id", F.explode(F.slice("positions", 1, whole)).alias("_due"))
-    return docs.join(due, "doc_id").orderBy("_due", "doc_id").select(*docs.columns)
+    unnamed = docs.where("doc_id IS NULL").select(*docs.columns, F.lit(0.5).alias("_due"))
+    return docs.join(due, "doc_id").select(*docs.columns, "_due").union(unnamed).orderBy("_due", "doc_id").select(*docs.columns)

@@ -131,9 +131,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     shorter text is one shingle) share at least ``percent`` percent of their union.
     ``component_id`` is the smallest ``doc_id`` reached over links, and the document
     that has it is ``kept``. Documents without words, or null, are linked with nothing.
+    So are documents with a null ``doc_id``: their ``component_id`` is null, and all are kept.
     """
     signed = keep(signatures(docs, size), "signatures")
-    some = signed.where("n_shingles > 0")
+    some = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = keep(some.groupBy("set_key").agg(F.min(F.struct("doc_id", "registers", "n_shingles")).alias("x")).select("x.*"), "sets")
 
     width = 2 * BAND_REGISTERS
@@ -170,7 +171,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     joined = groups.select(F.col("node").alias("first"), "component")
     firsts = some.groupBy("set_key").agg(F.min("doc_id").alias("first")).join(joined, "first", "left")
-    component = F.coalesce("component", "first", "doc_id")
+    named = F.col("doc_id").isNotNull()
+    component = F.when(named, F.coalesce("component", "first", "doc_id"))
     return signed.join(firsts, "set_key", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
+        "doc_id", "n_shingles", component.alias("component_id"), (~named | (component == F.col("doc_id"))).alias("kept")
     )
