@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from shopflow.llm import language_model, toxicity
 from shopflow.llm.byte_bpe import encode_documents
+from shopflow.llm.clustering import lloyd
+from shopflow.llm.fill_in_middle import fill_in_middle, restore
 from shopflow.llm.fingerprints import fingerprint_edits
+from shopflow.llm.licenses import license_notices
 from shopflow.llm.mixing import mix
 from shopflow.llm.near_duplicates import near_duplicates
 from shopflow.llm.personal_data import KINDS, personal_data
@@ -104,6 +107,10 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     ).orderBy("due", "doc_id")
 
 
+def _finite(cells: Column) -> Column:
+    return F.forall(cells, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding with all others.
 
@@ -111,8 +118,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     Vectors that are null, or hold a null or a component that isn't finite, take no part.
     """
     cells = F.col("embedding").cast("array<double>")
-    finite = F.forall(cells, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    vectors = read(spark, data_dir, "embeddings", "vec_id", "embedding").where(finite)
+    vectors = read(spark, data_dir, "embeddings", "vec_id", "embedding").where(_finite(cells))
     scaled = vectors.select(F.col("vec_id").alias("id"), F.transform(cells, lambda x: F.floor(x * 256)).alias("vector"))
     found = highest_products(scaled, F.col("id") % 50 == 0, k=5)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
@@ -182,3 +188,74 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.score(docs, toxicity.train(docs, labels.where(~held_out)))
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "spans")
+
+
+def arrange_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the middle of half of all documents to their end, for training on gaps.
+
+    Per document: the units that it may be cut after, its form, the lengths of prefix and
+    middle, and the SHA-256 of the new text and of the old one rebuilt from it.
+    """
+    made = fill_in_middle(read(spark, data_dir, "documents", "doc_id", "text"), seed=42, percent=50, suffix_first=80)
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all embeddings of 64 components into sixteen clusters, in three rounds.
+
+    Components are rounded down to 64ths, so that distances are exact integers. Per vector: its
+    cluster, squared distance, the sums of distances over its cluster and over all, and the
+    SHA-256 of its centroid. Vectors that are null, shorter or longer, or hold a null
+    or a component that isn't finite, take no part.
+    """
+    cells = F.col("embedding").cast("array<double>")
+    vectors = read(spark, data_dir, "embeddings", "vec_id", "embedding").where((F.size("embedding") == 64) & _finite(cells))
+    scaled = vectors.select(F.col("vec_id").alias("id"), F.transform(cells, lambda x: F.floor(x * 64)).alias("vector"))
+    turn = F.sha2(F.concat(F.lit("1:"), F.col("id").cast("string")), 256)
+    first = scaled.select(turn.alias("turn"), "vector").orderBy("turn").limit(16)
+    starts = first.select((F.row_number().over(Window.orderBy("turn")) - 1).alias("cluster"), "vector")
+    found, centroids = lloyd(scaled, starts, rounds=3)
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    sums = sums.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))  # a row for each cluster
+    digest = F.sha2(F.array_join(F.col("vector").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    known = sums.join(centroids.select("cluster", digest), "cluster")
+    return found.join(F.broadcast(known), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+#: The notices that are counted where they stand word for word.
+PLAIN_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find licence notices in every document, with errors or without.
+
+    Per document: its words, the places where one of :data:`PLAIN_NOTICES` stands word for word, the first
+    and last of them, their licences, all licences found, and how exact the best find is.
+    """
+    found = license_notices(read(spark, data_dir, "documents", "doc_id", "text"))
+    plain = F.filter("found", lambda x: (x["errors"] == 0) & x["notice"].isin(*PLAIN_NOTICES))
+    starts = F.transform("plain", lambda x: x["start"])
+
+    def labels(notices: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda x: x["label"]))), ",")
+
+    return found.withColumn("plain", plain).select(
+        "doc_id",
+        "n_words",
+        F.size("plain").cast("bigint").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(F.col("plain")).alias("base_labels"),
+        labels(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda x: x["score"])), F.lit(0.0)).alias("score"),
+    )
