@@ -1,7 +1,7 @@
 """Streaming jobs over a stored log: ``job(spark, data_dir, ...) -> DataFrame``.
 
-Each job replays ``<data_dir>/<table>.parquet`` as a file stream (declared
-schema, one micro-batch), runs the streaming query until everything
+Each job replays ``<data_dir>/<table>.parquet`` as a file stream, in several
+micro-batches by time of arrival, runs the streaming query until everything
 available is consumed, and returns the table the stream maintains. Run
 folders (checkpoints and output tables) are fresh folders under the shared
 checkpoint folder. On a live deployment the same classes take a Kafka or
@@ -10,15 +10,17 @@ socket stream instead (see :mod:`shopflow.sources.streams`).
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 from shopflow.operators import ads
 from shopflow.operators.blacklist import arrival_window_trend, blacklist_effect_daily as _effect
-from shopflow.schemas import AD_CLICK, TABLES
+from shopflow.schemas import TABLES
 from shopflow.session import new_run_folder, use_utc
-from shopflow.sources.tables import read_table, table_path
-from shopflow.streaming.ad_stream import AdStream
+from shopflow.sources.tables import read_table, read_written
+from shopflow.streaming.ad_stream import REPORTS, SCHEMAS, AdStream
 from shopflow.streaming.city_totals import WatermarkedCityTotals
 from shopflow.streaming.ingest import AdLogIngest
 from shopflow.streaming.token_stream import TokenStream
@@ -26,23 +28,28 @@ from shopflow.streaming.token_stream import TokenStream
 AVAILABLE_NOW = {"availableNow": True}
 
 
+#: Micro-batches that a stored log is replayed in, at least, and the most bytes of a stored log in one.
+SLICES = 4
+SLICE_BYTES = 512 << 20
+
+
 def replay(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A file stream over ``<data_dir>/<table>.parquet`` with the table's declared schema.
+    """A file stream over ``<data_dir>/<table>.parquet``, one slice of arrival times after the other.
 
-    The table may be one Parquet file or a folder of part files. Part files are
-    not cut by arrival time, so all of them make one micro-batch, in which the
-    jobs put rows in order of arrival: the result doesn't depend on the files.
-    The stored schema is checked first, so a changed column type fails the job
-    instead of streaming NULLs.
+    Stored files aren't cut by arrival, so the table is first copied to one file for each
+    slice, in order; a micro-batch takes one file. Rows without an arrival time come last.
     """
     stored = read_table(spark, data_dir, table)
-    path = table_path(data_dir, table)
-    files = stored.inputFiles()
-    one_file = len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").rsplit("/", 1)[-1])
-    reader = spark.readStream.schema(TABLES[table])
-    if one_file:
-        return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
-    return reader.parquet(path)
+    ms = F.unix_millis("arrival_ts")
+    size = stored.agg(F.sum(F.octet_length("value") + 16)).first()[0] or 0
+    slices = max(SLICES, -(-size // SLICE_BYTES))
+    cuts = stored.select(ms.alias("ms")).approxQuantile("ms", [i / slices for i in range(1, slices)], 0.1 / slices)
+    place = sum(((ms >= int(cut)).cast("int") for cut in sorted(set(cuts))), F.lit(0))
+    folder = new_run_folder(spark, f"{table}_slices")
+    for i in range(len(set(cuts)) + 1):
+        part = stored.where(F.coalesce(place, F.lit(len(set(cuts)))) == i)
+        part.repartition(1).write.mode("append").parquet(folder)
+    return spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", 1).parquet(folder)
 
 
 def _run(query) -> None:
@@ -52,11 +59,25 @@ def _run(query) -> None:
         raise error
 
 
-def run_ad_stream(spark: SparkSession, data_dir: str, threshold: int = ads.DEFAULT_THRESHOLD) -> AdStream:
-    """Consume the whole ad log through the ad stream; returns it for reading its tables."""
+def run_ad_stream(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: int = ads.DEFAULT_THRESHOLD,
+    reports: Collection[str] = REPORTS,
+    edited: bool = False,
+) -> AdStream:
+    """Consume the whole ad log through the ad stream; returns it for reading its tables.
+
+    With ``edited``, the blacklist also follows the table ``ban_changes``, read again for every micro-batch.
+    """
     use_utc(spark)
     stream = AdStream(
-        spark, new_run_folder(spark, "ad_stream"), read_table(spark, data_dir, "ad_blacklist"), threshold
+        spark,
+        new_run_folder(spark, "ad_stream"),
+        read_table(spark, data_dir, "ad_blacklist"),
+        threshold,
+        reports=reports,
+        changes=(lambda: read_table(spark, data_dir, "ban_changes")) if edited else None,
     )
     _run(stream.start(replay(spark, data_dir, "ad_log"), AVAILABLE_NOW))
     return stream
@@ -64,49 +85,54 @@ def run_ad_stream(spark: SparkSession, data_dir: str, threshold: int = ads.DEFAU
 
 def ad_click_stream(spark: SparkSession, data_dir: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:
     """Admitted clicks of the ad stream (blacklist applied batch by batch)."""
-    return run_ad_stream(spark, data_dir, threshold).admitted_clicks()
+    return run_ad_stream(spark, data_dir, threshold, ()).admitted_clicks()
+
+
+def ad_stream_live_blacklist(spark: SparkSession, data_dir: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:
+    """Admitted clicks of the ad stream while others ban users and lift bans."""
+    return run_ad_stream(spark, data_dir, threshold, (), edited=True).admitted_clicks()
 
 
 def stream_blacklist(spark: SparkSession, data_dir: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:
     """The blacklist after the whole log: stored entries and users the stream banned."""
-    return run_ad_stream(spark, data_dir, threshold).blacklist_now()
+    return run_ad_stream(spark, data_dir, threshold, ()).blacklist_now()
 
 
 def stream_user_ad_counts(spark: SparkSession, data_dir: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:
     """Daily clicks per user and ad over admitted clicks."""
-    return run_ad_stream(spark, data_dir, threshold).user_ad_counts()
+    return run_ad_stream(spark, data_dir, threshold, ()).user_ad_counts()
 
 
 def stream_city_ad_clicks(spark: SparkSession, data_dir: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:
     """Running daily clicks per area, city and ad over admitted clicks."""
-    return run_ad_stream(spark, data_dir, threshold).city_ad_totals()
+    return run_ad_stream(spark, data_dir, threshold, ["city_totals"]).city_ad_totals()
 
 
 def stream_city_ad_deltas(spark: SparkSession, data_dir: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:
     """Per arrival batch increments of the daily city-ad clicks."""
-    return run_ad_stream(spark, data_dir, threshold).city_ad_deltas()
+    return run_ad_stream(spark, data_dir, threshold, ["city_totals"]).city_ad_deltas()
 
 
 def stream_top_area_ads(spark: SparkSession, data_dir: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:
     """Upserted top three ads per day and area over admitted clicks."""
-    return run_ad_stream(spark, data_dir, threshold).top_area_ads()
+    return run_ad_stream(spark, data_dir, threshold, ["top_area_ads"]).top_area_ads()
 
 
 def stream_ad_trend(spark: SparkSession, data_dir: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:
     """The hourly trend payloads after the stream's last batch."""
-    return run_ad_stream(spark, data_dir, threshold).ad_trend()
+    return run_ad_stream(spark, data_dir, threshold, ["ad_trend"]).ad_trend()
 
 
 def blacklist_effect_daily(spark: SparkSession, data_dir: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:
     """Per day, parsed clicks, clicks the stream admitted and clicks its blacklist dropped."""
-    stream = run_ad_stream(spark, data_dir, threshold)
+    stream = run_ad_stream(spark, data_dir, threshold, ())
     return _effect(ads.parse_ad_log(read_table(spark, data_dir, "ad_log")), stream.admitted_clicks())
 
 
 def ad_trend_arrival_window(spark: SparkSession, data_dir: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:
     """Every 20 seconds, admitted clicks of the past hour of arrival per ad and clock minute."""
-    stream = run_ad_stream(spark, data_dir, threshold)
-    admitted = spark.read.parquet(stream.tables.path("admitted"))
+    stream = run_ad_stream(spark, data_dir, threshold, ())
+    admitted = read_written(spark, stream.tables.path("admitted"), SCHEMAS["admitted"])
     return arrival_window_trend(admitted)
 
 
@@ -118,16 +144,8 @@ def stream_city_ad_clicks_watermarked(
     The admitted-click table written by the ad stream is read as a stream of
     its own and counted by a native stateful aggregation.
     """
-    stream = run_ad_stream(spark, data_dir, threshold)
-    schema = T.StructType(
-        AD_CLICK.fields
-        + [
-            T.StructField("arrival_ts", T.TimestampType()),
-            T.StructField("batch", T.LongType()),
-            T.StructField("batch_id", T.LongType()),
-        ]
-    )
-    admitted = spark.readStream.schema(schema).parquet(stream.tables.path("admitted"))
+    stream = run_ad_stream(spark, data_dir, threshold, ())
+    admitted = spark.readStream.schema(SCHEMAS["admitted"]).parquet(stream.tables.path("admitted"))
     totals = WatermarkedCityTotals(spark, new_run_folder(spark, "city_totals_watermarked"), lateness)
     _run(totals.start(admitted, AVAILABLE_NOW))
     return totals.totals()

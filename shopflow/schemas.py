@@ -92,6 +92,28 @@ TASK_CONDITIONS = T.StructType(
     ]
 )
 
+PURCHASES = T.StructType(
+    [
+        T.StructField("purchase_id", T.LongType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("action_ts", T.TimestampType()),
+        T.StructField("amount_cents", T.LongType()),
+        T.StructField("category_ids", T.ArrayType(T.LongType())),
+        T.StructField("product_ids", T.ArrayType(T.LongType())),
+    ]
+)
+
+BAN_CHANGES = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("change_ts", T.TimestampType()),
+        T.StructField("user_id", T.StringType()),
+        T.StructField("action", T.StringType()),
+    ]
+)
+
 TABLES: dict[str, T.StructType] = {
     "user_visit_info": USER_VISIT_INFO,
     "user_info": USER_INFO,
@@ -102,6 +124,8 @@ TABLES: dict[str, T.StructType] = {
     "token_lines": TOKEN_LINES,
     "token_seeds": TOKEN_SEEDS,
     "task_conditions": TASK_CONDITIONS,
+    "purchases": PURCHASES,
+    "ban_changes": BAN_CHANGES,
 }
 
 # Parsed ad click: the typed form of one accepted ad-log message.

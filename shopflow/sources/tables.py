@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from shopflow.schemas import TABLES
 
@@ -46,3 +47,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_catalog_table(spark: SparkSession, database: str, name: str) -> DataFrame:
     """Read managed table ``database.name`` and enforce the declared schema of ``name``."""
     return check_schema(spark.table(f"`{database}`.`{name}`"), TABLES[name], f"{database}.{name}")
+
+
+def read_written(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """A table that a job writes at ``path``; without rows while nothing has been written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:  # no such folder yet
+        return spark.createDataFrame([], schema)

@@ -12,6 +12,10 @@ value``) and hands each micro-batch to :meth:`AdStream.process_batch`, which
 4. rewrites the city totals and the top three ads of the days it touched,
    and the hourly trend of the latest hour.
 
+A stream maintains only the reports that it is asked for. If others may edit the
+blacklist while it runs, it reads their edits afresh for every micro-batch
+(:mod:`shopflow.operators.live_blacklist`).
+
 Every table is written with dynamic partition overwrite of its
 ``batch_id`` partition, and every read of earlier state takes only
 ``batch_id < N``. A replayed micro-batch therefore replaces its own first
@@ -35,9 +39,10 @@ current table is, per key scope, the rows of the latest version.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -54,8 +59,28 @@ from shopflow.operators.blacklist import (
     new_bans_of,
     open_clicks,
 )
+from shopflow.operators.live_blacklist import ban_events, edit_events, listed_users, open_batches
 from shopflow.schemas import AD_CLICK_COLUMNS
 from shopflow.sources import sinks
+from shopflow.sources.tables import read_written
+
+_CLICK = "log_id bigint, ts timestamp, day date, area string, city string, user_id string, ad_id string"
+_TAGS = "day date, batch_group bigint, batch_id bigint"
+
+#: The columns of each table that the stream writes.
+SCHEMAS = {
+    "admitted": f"{_CLICK}, arrival_ts timestamp, batch bigint, batch_id bigint",
+    "quarantine": "log_id bigint, value string, reason string, batch_id bigint",
+    "bans": "user_id string, ban_batch bigint, banned_at timestamp, batch_id bigint",
+    "user_ad_counts": f"ad_id string, user_id string, clicks bigint, {_TAGS}",
+    "city_deltas": f"batch_start timestamp, area string, city string, ad_id string, clicks bigint, {_TAGS}",
+    "city_totals": "day date, area string, city string, ad_id string, clicks bigint, batch_id bigint",
+    "top_area_ads": "day date, area string, payload string, batch_id bigint",
+    "ad_trend": "ad_id string, payload string, batch_id bigint",
+}
+
+#: Reports kept beside the admitted clicks, the bans and the counts behind them.
+REPORTS = ("city_totals", "top_area_ads", "ad_trend")
 
 
 @dataclass(frozen=True)
@@ -72,26 +97,6 @@ class AdStreamTables:
         return f"{self.root}/{table}"
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def read_before(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame | None:
-    """Rows of a ``batch_id``-partitioned table written before micro-batch ``batch_id``."""
-    df = _read(spark, path)
-    if df is None:
-        return None
-    return df if batch_id is None else df.where(F.col("batch_id") < batch_id)
-
-
-def _read_deltas(spark: SparkSession, path: str) -> DataFrame:
-    """A whole increment table (partitioned by day and batch), with ``day`` read back as a date."""
-    return spark.read.parquet(path).withColumn("day", F.col("day").cast("date"))
-
-
 def _alternatives(values) -> str:
     return "{" + ",".join(sorted(str(v) for v in values)) + "}"
 
@@ -141,7 +146,10 @@ class AdStream:
         trend_minutes: int = 60,
         top_k: int = 3,
         rollup_batches: int = 720,
+        reports: Collection[str] = REPORTS,
+        changes: Callable[[], DataFrame] | None = None,
     ):
+        """``changes`` reads the edits that others have made to the blacklist so far (``change_id, change_ts, user_id, action``)."""
         self.spark = spark
         self.tables = AdStreamTables(root)
         self.rollup_batches = rollup_batches
@@ -150,6 +158,8 @@ class AdStream:
         self.batch_seconds = batch_seconds
         self.trend_minutes = trend_minutes
         self.top_k = top_k
+        self.reports = reports
+        self.changes = changes
         # epoch ms of the latest admitted minute so far; read from the tables
         # once per run, then carried from micro-batch to micro-batch
         self._latest_ms: int | None = None
@@ -230,7 +240,7 @@ class AdStream:
     # -- the micro-batch -------------------------------------------------------
 
     def process_batch(self, messages: DataFrame, batch_id: int) -> None:
-        spark, t = self.spark, self.tables
+        t = self.tables
         self._roll_up(batch_id)
         classified = ads.classify_ad_log(messages).withColumn(
             "batch", arrival_batch(F.col("arrival_ts"), self.batch_seconds)
@@ -240,10 +250,7 @@ class AdStream:
             sinks.write_keyed(rejected.withColumn("batch_id", F.lit(batch_id)), t.path("quarantine"), ["batch_id"])
             clicks = classified.where(F.col("reason").isNull()).select(*AD_CLICK_COLUMNS, "arrival_ts", "batch")
 
-            bans = initial_bans(self.blacklist)
-            earlier_bans = read_before(spark, t.path("bans"), batch_id)
-            if earlier_bans is not None:
-                bans = bans.unionByName(earlier_bans.select("user_id", "ban_batch"))
+            bans = self._bans(batch_id)
             # the days of this micro-batch: a handful of values, read once
             (days,) = clicks.agg(F.collect_set("day")).first()
             earlier_counts = self.history("user_ad_counts", days, batch_id, include_current=False)
@@ -255,56 +262,91 @@ class AdStream:
                     .groupBy("day", "ad_id", "user_id")
                     .agg(F.sum("clicks").alias("clicks"))
                 )
+            edits = edit_events(self.changes(), self.batch_seconds) if self.changes else None
+            plain = clicks if edits is None else clicks.join(edits, "user_id", "left_anti")
             # the ban batches are computed once and feed both the admitted clicks and the new bans
-            candidates = open_clicks(clicks, bans)
+            candidates = open_clicks(plain, bans)
             crossings = ban_batches(candidates, prior, self.threshold).persist()
-            admitted = admitted_clicks(candidates, crossings).persist()
+            admitted, new_bans = admitted_clicks(candidates, crossings), new_bans_of(crossings, bans)
+            walked = None
+            if edits is not None:
+                edited = edits.select("user_id").distinct()
+                events = edits.unionByName(ban_events(bans.join(edited, "user_id", "left_semi")))
+                walked = open_batches(clicks.join(edited, "user_id", "left_semi"), events, prior, self.threshold).persist()
+                admitted = admitted.unionByName(clicks.join(walked.drop("banned"), ["user_id", "batch"], "left_semi"))
+                new_bans = new_bans.union(walked.where("banned").select("user_id", "batch"))
+            admitted = admitted.persist()
             try:
-                self._write_batch(admitted, new_bans_of(crossings, bans), batch_id)
+                self._write_reports(admitted, batch_id)
+                # last, because what is cached above was made from these tables, and Spark makes it anew once they change
+                self._write_counts_and_bans(admitted, new_bans, batch_id)
             finally:
-                admitted.unpersist()
-                crossings.unpersist()
+                for df in filter(None, (admitted, crossings, walked)):
+                    df.unpersist()
         finally:
             classified.unpersist()
 
-    def _write_batch(self, admitted: DataFrame, new_bans: DataFrame, batch_id: int) -> None:
-        spark, t = self.spark, self.tables
-        tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-        group = F.lit(self._group(batch_id)).cast("bigint").alias("batch_group")
+    def _table(self, name: str) -> DataFrame:
+        return read_written(self.spark, self.tables.path(name), SCHEMAS[name])
+
+    def _bans(self, batch_id: int | None = None) -> DataFrame:
+        """``user_id, ban_batch`` of the stored blacklist and of the bans made before micro-batch ``batch_id``."""
+        own = self._table("bans")
+        own = own if batch_id is None else own.where(F.col("batch_id") < batch_id)
+        return initial_bans(self.blacklist).unionByName(own.select("user_id", "ban_batch"))
+
+    def _write_counts_and_bans(self, admitted: DataFrame, new_bans: DataFrame, batch_id: int) -> None:
+        tag, group = self._tags(batch_id)
+        counts = ads.daily_user_ad_clicks(admitted).select("*", group, tag)
+        sinks.write_keyed(counts, self.tables.path("user_ad_counts"), ["day", "batch_group", "batch_id"])
+        banned_at = batch_start(F.col("ban_batch") + 1, self.batch_seconds).alias("banned_at")
+        sinks.write_keyed(new_bans.select("user_id", "ban_batch", banned_at, tag), self.tables.path("bans"), ["batch_id"])
+
+    def _tags(self, batch_id: int) -> tuple[Column, Column]:
+        return F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(self._group(batch_id)).cast("bigint").alias("batch_group")
+
+    def _write_reports(self, admitted: DataFrame, batch_id: int) -> None:
+        t, (tag, group) = self.tables, self._tags(batch_id)
         by_day = ["day", "batch_group", "batch_id"]
         sinks.write_keyed(admitted.select(*AD_CLICK_COLUMNS, "arrival_ts", "batch", tag), t.path("admitted"), ["batch_id"])
-        sinks.write_keyed(
-            ads.daily_user_ad_clicks(admitted).select("*", group, tag), t.path("user_ad_counts"), by_day
-        )
-        sinks.write_keyed(
-            new_bans.select(
-                "user_id", "ban_batch", batch_start(F.col("ban_batch") + 1, self.batch_seconds).alias("banned_at"), tag
-            ),
-            t.path("bans"),
-            ["batch_id"],
-        )
-        sinks.write_keyed(
-            city_ad_deltas(admitted, self.batch_seconds).select("*", group, tag), t.path("city_deltas"), by_day
-        )
-        minute_counts = ads.ad_minute_clicks(admitted).withColumn("day", F.to_date("minute"))
-        sinks.write_keyed(minute_counts.select("*", group, tag), t.path("minute_deltas"), by_day)
+        by_city, trend = {"city_totals", "top_area_ads"} & set(self.reports), "ad_trend" in self.reports
+        if by_city:
+            sinks.write_keyed(
+                city_ad_deltas(admitted, self.batch_seconds).select("*", group, tag), t.path("city_deltas"), by_day
+            )
+        if trend:
+            minute_counts = ads.ad_minute_clicks(admitted).withColumn("day", F.to_date("minute"))
+            sinks.write_keyed(minute_counts.select("*", group, tag), t.path("minute_deltas"), by_day)
+        if not self.reports:
+            return
 
         # one small aggregate: the admitted days and this batch's latest minute
         days, last_ms = admitted.agg(F.collect_set("day"), F.max(F.unix_millis(ads.minute_of(F.col("ts"))))).first()
         if not days:
             return
+        if by_city:
+            self._write_totals(days, tag, batch_id)
+        if trend:
+            self._write_trend(last_ms, tag, batch_id)
+
+    def _write_totals(self, days: list[dt.date], tag: Column, batch_id: int) -> None:
+        t = self.tables
         city = self.history("city_deltas", days, batch_id, include_current=True)
         totals = (
             city.groupBy("day", "area", "city", "ad_id").agg(F.sum("clicks").cast("bigint").alias("clicks")).persist()
         )
         try:
-            sinks.write_keyed(totals.select("*", tag), t.path("city_totals"), ["batch_id"])
+            if "city_totals" in self.reports:
+                sinks.write_keyed(totals.select("*", tag), t.path("city_totals"), ["batch_id"])
+            if "top_area_ads" not in self.reports:
+                return
             area = totals.groupBy("day", "area", "ad_id").agg(F.sum("clicks").cast("bigint").alias("clicks"))
             top = ads.top_area_ads_json(ads.top_area_ads(area, self.top_k))
             sinks.write_keyed(top.select("*", tag), t.path("top_area_ads"), ["batch_id"])
         finally:
             totals.unpersist()
 
+    def _write_trend(self, last_ms: int, tag: Column, batch_id: int) -> None:
         # the trend ends at the latest admitted minute of the whole stream, which
         # may lie on a later day than this batch's clicks; only its hour is read
         earlier = self._latest_minute_ms(batch_id)
@@ -317,7 +359,7 @@ class AdStream:
         )
         per_minute = minutes.groupBy("ad_id", "minute").agg(F.sum("clicks").cast("bigint").alias("clicks"))
         trend = ads.ad_trend_json(ads.ad_trend(per_minute, None, self.trend_minutes))
-        sinks.write_keyed(trend.select("*", tag), t.path("ad_trend"), ["batch_id"])
+        sinks.write_keyed(trend.select("*", tag), self.tables.path("ad_trend"), ["batch_id"])
         self._latest_ms = as_of_ms
 
     # -- running ---------------------------------------------------------------
@@ -338,34 +380,31 @@ class AdStream:
     # -- current tables -----------------------------------------------------------
 
     def admitted_clicks(self) -> DataFrame:
-        return self.spark.read.parquet(self.tables.path("admitted")).select(*AD_CLICK_COLUMNS)
+        return self._table("admitted").select(*AD_CLICK_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.tables.path("quarantine")).select("log_id", "value", "reason")
+        return self._table("quarantine").select("log_id", "value", "reason")
 
     def blacklist_now(self) -> DataFrame:
-        bans = _read(self.spark, self.tables.path("bans"))
-        if bans is None:
-            bans = self.spark.createDataFrame([], "user_id string, ban_batch bigint")
-        return blacklist_table(self.blacklist, bans.select("user_id", "ban_batch"), self.batch_seconds)
+        """``user_id, banned_at`` of a stream whose blacklist nobody else edits."""
+        return blacklist_table(self.blacklist, self._table("bans").select("user_id", "ban_batch"), self.batch_seconds)
+
+    def listed_now(self) -> DataFrame:
+        """``user_id`` of the users on the blacklist, after all edits made so far."""
+        events = ban_events(self._bans())
+        return listed_users(events.unionByName(edit_events(self.changes(), self.batch_seconds)) if self.changes else events)
 
     def user_ad_counts(self) -> DataFrame:
-        deltas = _read_deltas(self.spark, self.tables.path("user_ad_counts"))
-        return deltas.groupBy("day", "ad_id", "user_id").agg(F.sum("clicks").cast("bigint").alias("clicks"))
+        return self._table("user_ad_counts").groupBy("day", "ad_id", "user_id").agg(F.sum("clicks").alias("clicks"))
 
     def city_ad_deltas(self) -> DataFrame:
-        return _read_deltas(self.spark, self.tables.path("city_deltas")).select(
-            "batch_start", "day", "area", "city", "ad_id", "clicks"
-        )
+        return self._table("city_deltas").select("batch_start", "day", "area", "city", "ad_id", "clicks")
 
     def city_ad_totals(self) -> DataFrame:
-        versions = self.spark.read.parquet(self.tables.path("city_totals"))
-        return latest_versions(versions, ["day"]).select("day", "area", "city", "ad_id", "clicks")
+        return latest_versions(self._table("city_totals"), ["day"]).select("day", "area", "city", "ad_id", "clicks")
 
     def top_area_ads(self) -> DataFrame:
-        versions = self.spark.read.parquet(self.tables.path("top_area_ads"))
-        return latest_versions(versions, ["day"]).select("day", "area", "payload")
+        return latest_versions(self._table("top_area_ads"), ["day"]).select("day", "area", "payload")
 
     def ad_trend(self) -> DataFrame:
-        versions = self.spark.read.parquet(self.tables.path("ad_trend"))
-        return latest_versions(versions, []).select("ad_id", "payload")
+        return latest_versions(self._table("ad_trend"), []).select("ad_id", "payload")

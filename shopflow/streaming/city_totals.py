@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.sources import sinks
+from shopflow.sources.tables import read_written
 from shopflow.streaming.ad_stream import latest_versions
 
 KEYS = ["day", "area", "city", "ad_id"]
@@ -57,5 +58,6 @@ class WatermarkedCityTotals:
         )
 
     def totals(self) -> DataFrame:
-        versions = self.spark.read.parquet(f"{self.root}/totals")
+        schema = "day date, area string, city string, ad_id string, clicks bigint, batch_id bigint"
+        versions = read_written(self.spark, f"{self.root}/totals", schema)
         return latest_versions(versions, KEYS).select(*KEYS, "clicks")

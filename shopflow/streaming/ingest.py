@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import ads
-from shopflow.schemas import AD_CLICK_COLUMNS
+from shopflow.schemas import AD_CLICK, AD_CLICK_COLUMNS
 from shopflow.sources import sinks
+from shopflow.sources.tables import read_written
 
 
 class AdLogIngest:
@@ -47,7 +48,7 @@ class AdLogIngest:
         )
 
     def clicks(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/clicks").select(*AD_CLICK_COLUMNS)
+        return read_written(self.spark, f"{self.root}/clicks", AD_CLICK)
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/quarantine").select("log_id", "value", "reason")
+        return read_written(self.spark, f"{self.root}/quarantine", "log_id bigint, value string, reason string")

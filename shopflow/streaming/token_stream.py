@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shopflow.operators.tokens import running_counts, token_occurrences, token_totals
 from shopflow.sources.sinks import write_keyed
+from shopflow.sources.tables import read_written
 
 #: Micro-batches from one writing of all tokens to the next.
 FULL_EVERY = 100
@@ -62,4 +63,4 @@ class TokenStream:
 
     def counts(self) -> DataFrame:
         schema = "line_id bigint, position int, token string, running_count bigint, batch_id bigint"
-        return self.spark.read.schema(schema).parquet(f"{self.root}/counts").drop("batch_id")
+        return read_written(self.spark, f"{self.root}/counts", schema).drop("batch_id")
