@@ -20,7 +20,7 @@ from shopflow.operators import visits as vis
 from shopflow.operators.conditions import parse_job_conditions as _parse_conditions
 from shopflow.session import new_run_folder, use_utc
 from shopflow.sources import sinks
-from shopflow.sources.tables import read_table
+from shopflow.sources.tables import read_catalog_table, read_table
 
 
 def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,12 +177,10 @@ def top_categories(
 def task_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten categories of each valid task, stored under the task id."""
     path = f"{new_run_folder(spark, 'task_top_categories')}/category_top"
-    # at most ten rows per task: one file per task partition
-    top = tsk.task_top_categories(*_task_inputs(spark, data_dir)).repartition("task_id")
-    sinks.write_keyed(top, path, ["task_id"])
-    return spark.read.schema(top.schema).parquet(path).select(
-        "task_id", "rank", "category_id", "click_count", "order_count", "pay_count"
-    )
+    visits, users, conditions = _task_inputs(spark, data_dir)
+    top = tsk.task_top_categories(visits, users, conditions)
+    sinks.write_per_task(top, conditions, path)
+    return sinks.read_per_task(spark, path, top.schema)
 
 
 def category_session_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,12 +215,9 @@ def offline_report(spark: SparkSession, data_dir: str, result_path: str | None =
     visits, users, conditions = _task_inputs(spark, data_dir)
     folder = result_path or new_run_folder(spark, "offline_report")
     sinks.write_table(conditions.where(~F.col("valid")).select("task_id"), f"{folder}/invalid_tasks")
-    # at most a hundred rows per task: one file per task partition
-    report = tsk.offline_report(visits, users, conditions).repartition("task_id")
-    sinks.write_keyed(report, f"{folder}/category_sessions", ["task_id"])
-    return spark.read.schema(report.schema).parquet(f"{folder}/category_sessions").select(
-        "task_id", "category_id", "category_total", "session_id", "session_count", "rank"
-    )
+    report = tsk.offline_report(visits, users, conditions)
+    sinks.write_per_task(report, conditions, f"{folder}/category_sessions")
+    return sinks.read_per_task(spark, f"{folder}/category_sessions", report.schema)
 
 
 # --- warehouse -----------------------------------------------------------------
@@ -245,6 +240,7 @@ def warehouse_load(
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{folder}'")
     for name in WAREHOUSE_TABLES:
         sinks.replace_managed_table(spark, read_table(spark, data_dir, name), database, name)
+        spark.sql(f"ALTER TABLE `{database}`.`{name}` SET TBLPROPERTIES ('loaded_from' = '{data_dir}')")
     counts = None
     for name in WAREHOUSE_TABLES:
         one = spark.table(f"`{database}`.`{name}`").agg(F.count(F.lit(1)).alias("rows")).select(
@@ -252,3 +248,44 @@ def warehouse_load(
         )
         counts = one if counts is None else counts.unionByName(one)
     return counts
+
+
+def _is_loaded(spark: SparkSession, data_dir: str, database: str) -> bool:
+    """Whether ``database`` holds visits and users that were loaded from ``data_dir``."""
+    for name in ("user_visit_info", "user_info"):
+        table = f"`{database}`.`{name}`"
+        if not spark.catalog.tableExists(table):
+            return False
+        if spark.sql(f"SHOW TBLPROPERTIES {table} ('loaded_from')").first()["value"] != data_dir:
+            return False
+    return True
+
+
+def warehouse_reports(
+    spark: SparkSession, data_dir: str, database: str = "shopflow_warehouse", result_path: str | None = None
+) -> DataFrame:
+    """All three reports of every valid task, over the managed tables: ``task_id, report, item, value``.
+
+    The tables are loaded first if ``database`` has none from ``data_dir``. Each report goes to a
+    result table of its own, where a rerun of a task replaces its earlier rows. ``report`` is
+    ``sessions`` (a bucket and its sessions), ``categories`` (a category and its clicks) or
+    ``category_sessions`` (``category:session`` and how often that session touched it).
+    """
+    use_utc(spark)
+    if not _is_loaded(spark, data_dir, database):
+        warehouse_load(spark, data_dir, database)
+    visits, users = (read_catalog_table(spark, database, name) for name in ("user_visit_info", "user_info"))
+    conditions = _parse_conditions(read_table(spark, data_dir, "task_conditions"))
+    category = F.col("category_id").cast("string")
+    reports = {
+        "sessions": (tsk.task_session_distribution, F.col("bucket"), "sessions"),
+        "categories": (tsk.task_top_categories, category, "click_count"),
+        "category_sessions": (tsk.offline_report, F.concat(category, F.lit(":"), "session_id"), "session_count"),
+    }
+    folder, stored = result_path or new_run_folder(spark, "warehouse_reports"), []
+    for report, (job, item, value) in reports.items():
+        rows = job(visits, users, conditions)
+        sinks.write_per_task(rows, conditions, f"{folder}/{report}")
+        kept = sinks.read_per_task(spark, f"{folder}/{report}", rows.schema)
+        stored.append(kept.select("task_id", F.lit(report).alias("report"), item.alias("item"), F.col(value).alias("value")))
+    return stored[0].union(stored[1]).union(stored[2])

@@ -32,6 +32,9 @@ _FRAGMENTS = {
     "session_touches": "_session_touches",
     "stream_bans": "_stream_bans",
     "admitted": "_admitted",
+    "task_session_distribution": "task_session_distribution",
+    "task_top_categories": "task_top_categories",
+    "offline_report": "offline_report",
 }
 
 

@@ -23,26 +23,26 @@ from shopflow.sources.tables import read_table, read_written
 from shopflow.streaming.ad_stream import REPORTS, SCHEMAS, AdStream
 from shopflow.streaming.city_totals import WatermarkedCityTotals
 from shopflow.streaming.ingest import AdLogIngest
+from shopflow.streaming.order_watch import OrderWatch
 from shopflow.streaming.token_stream import TokenStream
 
 AVAILABLE_NOW = {"availableNow": True}
 
 
-#: Micro-batches that a stored log is replayed in, at least, and the most bytes of a stored log in one.
+#: Micro-batches that a stored log is replayed in, at least, and the rows in one, about, if there are more.
 SLICES = 4
-SLICE_BYTES = 512 << 20
+SLICE_ROWS = 5_000_000
 
 
-def replay(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A file stream over ``<data_dir>/<table>.parquet``, one slice of arrival times after the other.
+def replay(spark: SparkSession, data_dir: str, table: str, time: str = "arrival_ts") -> DataFrame:
+    """A file stream over ``<data_dir>/<table>.parquet``, one slice of ``time`` after the other.
 
     Stored files aren't cut by arrival, so the table is first copied to one file for each
-    slice, in order; a micro-batch takes one file. Rows without an arrival time come last.
+    slice, in order; a micro-batch takes one file. Rows without a time come last.
     """
     stored = read_table(spark, data_dir, table)
-    ms = F.unix_millis("arrival_ts")
-    size = stored.agg(F.sum(F.octet_length("value") + 16)).first()[0] or 0
-    slices = max(SLICES, -(-size // SLICE_BYTES))
+    ms = F.unix_millis(time)
+    slices = max(SLICES, -(-stored.count() // SLICE_ROWS))
     cuts = stored.select(ms.alias("ms")).approxQuantile("ms", [i / slices for i in range(1, slices)], 0.1 / slices)
     place = sum(((ms >= int(cut)).cast("int") for cut in sorted(set(cuts))), F.lit(0))
     folder = new_run_folder(spark, f"{table}_slices")
@@ -166,3 +166,12 @@ def stream_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     _run(stream.start(replay(spark, data_dir, "token_lines"), AVAILABLE_NOW))
     return stream.counts()
 
+
+
+def order_payment_watch(spark: SparkSession, data_dir: str, limit_minutes: int = 15) -> DataFrame:
+    """Every order with its status: paid in time, late or not at all."""
+    use_utc(spark)
+    watch = OrderWatch(spark, new_run_folder(spark, "order_watch"))
+    for query in watch.start(replay(spark, data_dir, "purchases", "action_ts"), AVAILABLE_NOW):
+        _run(query)
+    return watch.orders(limit_minutes)

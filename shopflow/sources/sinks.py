@@ -11,8 +11,11 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopflow.session import new_run_folder
+from shopflow.sources.tables import read_written
 
 
 def write_keyed(df: DataFrame, path: str, keys: Sequence[str]) -> None:
@@ -25,6 +28,22 @@ def write_keyed(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     )
 
 
+def write_per_task(df: DataFrame, tasks: DataFrame, path: str) -> None:
+    """Write ``df`` partitioned by ``task_id``, replacing the earlier rows of all ``tasks``, also of those without rows now.
+
+    A partition is replaced only if something is written to it, so each task gets a row with
+    its ``task_id`` alone beside its own. :func:`read_per_task` leaves these out.
+    """
+    rows = df.withColumn("_filled", F.lit(True)).unionByName(tasks.select("task_id").distinct(), allowMissingColumns=True)
+    write_keyed(rows.repartition("task_id"), path, ["task_id"])
+
+
+def read_per_task(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows that :func:`write_per_task` has stored, with the columns of ``schema``."""
+    stored = read_written(spark, path, T.StructType([*schema.fields, T.StructField("_filled", T.BooleanType())]))
+    return stored.where("_filled").select(*schema.names)
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Append ``df`` to a Parquet table; the job commit publishes all files or none."""
     df.write.mode("append").parquet(path)

@@ -6,12 +6,12 @@ import datetime as dt
 import duckdb
 import pytest
 
-from shopflow.plans import ads, reports, streams, tokens
+from shopflow.plans import ads, customers, reports, streams, tokens
 from shopflow.plans.sql import names, sql_for
 from shopflow.schemas import TABLES
 
 JOBS = {}
-for module in (ads, reports, streams, tokens):
+for module in (ads, customers, reports, streams, tokens):
     for name in names():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
