@@ -60,19 +60,6 @@ def is_present(c: Column | str) -> Column:
     return c.isNotNull() & (c != F.lit(""))
 
 
-def id_list(c: Column | str) -> Column:
-    """Comma-joined ids as ``array<bigint>``.
-
-    Pieces are trimmed of spaces; empty pieces and pieces that are not all
-    ASCII digits are dropped; repeats are kept. NULL text gives NULL.
-    """
-    c = _col(c)
-    pieces = F.transform(F.split(c, ","), lambda p: F.trim(p))
-    digits = F.filter(pieces, lambda p: p.rlike(DIGITS_PATTERN))
-    ids = F.transform(digits, lambda p: p.try_cast("bigint"))
-    return F.filter(ids, lambda x: x.isNotNull())
-
-
 def has_bad_piece(c: Column | str) -> Column:
     """True when a comma-separated piece, trimmed, is non-empty and not all ASCII digits."""
     c = _col(c)

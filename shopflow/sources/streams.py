@@ -9,7 +9,7 @@ on the cluster's classpath.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -43,11 +43,16 @@ def kafka_messages(
     )
 
 
+def random_id() -> Column:
+    """Ids for the rows of a stream that have none. Spark can't number a stream's rows; 64 random bits don't repeat in practice."""
+    return F.xxhash64(F.expr("uuid()"))
+
+
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """``line_id, arrival_ts, value`` from a text socket, for demos; not fault tolerant."""
     raw = spark.readStream.format("socket").option("host", host).option("port", port).load()
     return raw.select(
-        F.monotonically_increasing_id().alias("line_id"),
+        random_id().alias("line_id"),
         F.current_timestamp().alias("arrival_ts"),
         F.col("value"),
     )

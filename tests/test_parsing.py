@@ -2,18 +2,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from shopflow.functions.parsing import has_bad_piece, id_list, strict_date, strict_time_ms
+from shopflow.functions.parsing import has_bad_piece, strict_date, strict_time_ms
 from shopflow.operators.ads import classify_ad_log, format_ad_log, parse_ad_log
 
 
-def test_id_lists_keep_repeats_and_drop_junk(spark):
-    df = spark.createDataFrame(
-        [("5,5,",), ("1, 2 ,3",), ("",), ("n/a,7",), (None,), (" , ",), ("99999999999999999999,4",)], "v string"
-    )
-    got = [r[0] for r in df.select(id_list("v")).collect()]
-    assert got == [[5, 5], [1, 2, 3], [], [7], None, [], [4]]
-
-
 def test_bad_piece_flags_non_digit_pieces_only(spark):
     df = spark.createDataFrame([("1,2",), ("1,,2, ",), ("n/a",), (None,), ("3,x",)], "v string")
     assert [r[0] for r in df.select(has_bad_piece("v")).collect()] == [False, False, True, False, True]

@@ -43,11 +43,11 @@ def test_category_report_prefers_pay_to_order(kept):
 
 def test_payment_tie_break(spark):
     counts = spark.createDataFrame(
-        [(9, 5, 5, 200), (12, 5, 5, 402), (13, 5, 5, 199)],
+        [(31, 7, 4, 60), (8, 7, 4, 95), (22, 7, 4, 59)],
         "category_id long, click_count long, order_count long, pay_count long",
     )
     top = cat.top_categories(counts, 10)
-    assert [r[0] for r in top.orderBy("rank").select("category_id").collect()] == [12, 9, 13]
+    assert [r[0] for r in top.orderBy("rank").select("category_id").collect()] == [8, 31, 22]
 
 
 def test_top_sessions_prefer_order_to_pay(kept):

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from shopflow.plans import reports
 from shopflow.schemas import USER_INFO
 from shopflow.sources import sinks
+from shopflow.sources.streams import random_id
 from shopflow.sources.tables import SchemaMismatch, check_schema, read_catalog_table, read_table
+from tests.conftest import rows
 
 
 def test_schema_check_rejects_changed_type_and_missing_column(spark):
@@ -59,3 +61,35 @@ def test_console_stream_runs_over_a_file_stream(spark, data_root):
     query = sinks.console_stream(lines, rows=3, trigger={"availableNow": True})
     query.awaitTermination()
     assert query.exception() is None
+
+
+def test_a_task_without_rows_loses_its_earlier_ones(spark, scratch):
+    schema = "task_id string, n bigint"
+    tasks = spark.createDataFrame([("007",), ("b",), ("c",)], "task_id string")
+    first = spark.createDataFrame([("007", 1), ("b", 2), ("b", 3)], schema)
+    sinks.write_per_task(first, tasks, f"{scratch}/t")
+    assert rows(sinks.read_per_task(spark, f"{scratch}/t", first.schema)) == [("007", 1), ("b", 2), ("b", 3)]
+    sinks.write_per_task(first.where("task_id = 'c'"), tasks.where("task_id <> '007'"), f"{scratch}/t")
+    assert rows(sinks.read_per_task(spark, f"{scratch}/t", first.schema)) == [("007", 1)]
+
+
+def test_warehouse_reports_read_the_catalog_and_follow_a_new_load(spark, data_root, scratch):
+    database = f"reports_{os.path.basename(scratch).replace('-', '_')}"
+    for name in ("user_visit_info", "user_info", "product_info", "city_info", "task_conditions"):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    first = rows(reports.warehouse_reports(spark, scratch, database, f"{scratch}/out"))
+    assert {row[1] for row in first} == {"sessions", "categories", "category_sessions"}
+    spark.read.parquet(f"{data_root}/sf0.001/user_visit_info.parquet").limit(0).write.mode("overwrite").parquet(f"{scratch}/user_visit_info.parquet")
+    assert rows(reports.warehouse_reports(spark, scratch, database, f"{scratch}/out")) == first  # the files don't count, the tables do
+    reports.warehouse_load(spark, scratch, database)
+    assert rows(reports.warehouse_reports(spark, scratch, database, f"{scratch}/out")) == []
+
+
+def test_ids_of_streamed_lines_do_not_repeat(spark, scratch):
+    for k in range(3):
+        spark.range(50).selectExpr("CAST(id AS string) AS value").repartition(4).write.mode("append").text(f"{scratch}/in")
+    lines = spark.readStream.option("maxFilesPerTrigger", 4).text(f"{scratch}/in").select(random_id().alias("line_id"), "value")
+    query = lines.writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/c").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 3
+    assert spark.read.parquet(f"{scratch}/out").select("line_id").distinct().count() == 150
