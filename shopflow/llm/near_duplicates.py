@@ -11,8 +11,8 @@ others, the full sets are compared.
 
 Documents with equal sets stand for one another throughout, so exact copies cost no
 comparisons. In a band, each set is first compared with one leader only. Once the
-links found so far have joined sets into components, the sets of a band that still
-lie in different components are compared as well, block by block, so no link between
+links found so far have joined sets into components, links between the sets of a band that still
+lie in different components are sought by their rare shingles, so no link between
 components is missed for want of a comparison.
 """
 
@@ -26,9 +26,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.blocks import links_across
 from shopflow.llm.components import connected_components
 from shopflow.llm.fingerprints import fill_empty_bins
+from shopflow.llm.rare_shingles import links_across
 from shopflow.llm.tables import keep
 from shopflow.llm.words import distinct_per_text, mix64, shingle_sets, text_slices
 
@@ -165,7 +165,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
-    more = keep(links_across(keep(placed, "placed"), sets, texts, size, percent), "links")
+    more = links_across(keep(placed, "placed"), sets, texts, size, percent, lambda pairs: _compare(pairs, texts, size, percent))
     if not more.isEmpty():
         groups = connected_components(found.union(more))
 

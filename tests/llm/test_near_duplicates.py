@@ -2,12 +2,10 @@
 
 import random
 
-import numpy as np
-import pyarrow as pa
+import pytest
 
-from shopflow.llm import blocks
+from shopflow.llm import rare_shingles
 from shopflow.llm.near_duplicates import near_duplicates
-from shopflow.llm.words import shingle_sets
 
 
 def components(texts: dict[int, str], size: int, percent: int) -> dict[int, int]:
@@ -28,26 +26,19 @@ def components(texts: dict[int, str], size: int, percent: int) -> dict[int, int]
     return found
 
 
-def test_a_family_of_edits_is_linked_as_by_comparing_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "BLOCK_DOCS", 16)
+@pytest.mark.parametrize("small", [2, 8])
+def test_a_family_of_edits_is_linked_as_by_comparing_all_pairs(spark, monkeypatch, small):
+    monkeypatch.setattr(rare_shingles, "SMALL_GROUP", small)
     rng = random.Random(5)
     base = [f"w{rng.randrange(500)}" for _ in range(150)]
     texts = {}
     for i in range(240):  # made up for the test: 0 to 23 words replaced
         words = list(base)
         for at in rng.sample(range(150), i % 24):
-            words[at] = f"v{rng.randrange(40)}"
+            words[at] = f"v{rng.randrange(40)}" if i % 5 else ""  # some are cut, which makes smaller sets
         texts[i * 7 - 300] = " ".join(words)
     expected = components(texts, 2, 80)
     assert 10 < len(set(expected.values())) < 200
     docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
     found = {row.doc_id: row.component_id for row in near_duplicates(docs, size=2, percent=80).collect()}
     assert found == expected
-
-
-def test_common_shingles_are_counted_over_several_tiles(monkeypatch):
-    monkeypatch.setattr(blocks, "_TILE", 3)
-    texts = ["a b c d e f g h", "a b c d x y z", "", "q", "e f g h a b"]
-    left, right = shingle_sets(pa.array(texts), 1), shingle_sets(pa.array(texts[::-1]), 1)
-    expected = [[len(set(a.split()) & set(b.split())) for b in texts[::-1]] for a in texts]
-    assert np.array_equal(blocks.common_shingles(left, right), expected)
