@@ -128,26 +128,32 @@ def _later_windows(data: bytes, spans: np.ndarray, size: int) -> np.ndarray:
     start = spans["start"][stretch] + np.arange(len(hashes)) - cuts[stretch]
     window = words.first[stretch] + np.arange(len(hashes)) - cuts[stretch]
     doc_id = spans["doc_id"][stretch]
-    order = np.lexsort((start, doc_id, hashes))
-    new = np.ones(len(order), bool)
-    new[1:] = hashes[order[1:]] != hashes[order[:-1]]
-    earliest = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-    later, source = order[~new], earliest[~new]
-    by_place = np.argsort(later)
-    later, source = later[by_place], source[by_place]
-    joined = np.zeros(len(later), bool)
-    joined[1:] = (np.diff(later) == 1) & (np.diff(stretch[later]) == 0)
-    steady = joined.copy()
-    steady[1:] &= (np.diff(source) == 1) & (np.diff(stretch[source]) == 0)
+    exact, numbers = np.zeros(len(hashes), np.int64), {}
 
     def sequence(first: int, last: int) -> list[bytes]:
         return data[words.starts[window[first]] : words.ends[window[last] + size - 1]].split()
 
-    # Equal hashes are held against the words themselves, a run of windows at a time.
-    ends = np.append(np.flatnonzero(~steady)[1:], len(later)) - 1 if len(later) else np.zeros(0, np.int64)
-    for a, b in zip(np.flatnonzero(~steady).tolist(), ends.tolist(), strict=True):
-        if sequence(later[a], later[b]) != sequence(source[a], source[b]):
-            raise ValueError("two different windows have the same 64-bit hash")
+    while True:
+        order = np.lexsort((start, doc_id, exact, hashes))
+        new = np.ones(len(order), bool)
+        new[1:] = (hashes[order[1:]] != hashes[order[:-1]]) | (exact[order[1:]] != exact[order[:-1]])
+        earliest = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+        later, source = order[~new], earliest[~new]
+        by_place = np.argsort(later)
+        later, source = later[by_place], source[by_place]
+        joined = np.zeros(len(later), bool)
+        joined[1:] = (np.diff(later) == 1) & (np.diff(stretch[later]) == 0)
+        steady = joined.copy()
+        steady[1:] &= (np.diff(source) == 1) & (np.diff(stretch[source]) == 0)
+
+        # Equal hashes are held against the words themselves, a run of windows at a time.
+        heads = np.flatnonzero(~steady)
+        runs = zip(heads.tolist(), np.append(heads[1:], len(later)).tolist(), strict=True) if len(heads) else ()
+        unlike = [hashes[later[a:b]] for a, b in runs if sequence(later[a], later[b - 1]) != sequence(source[a], source[b - 1])]
+        if not unlike:
+            break
+        for i in np.flatnonzero(np.isin(hashes, np.concatenate(unlike))).tolist():  # these are told apart by their words
+            exact[i] = numbers.setdefault(b" ".join(sequence(i, i)), len(numbers) + 1)
     out = np.zeros(int((~joined).sum()), _REPEAT)
     heads = np.flatnonzero(~joined)
     out["doc_id"], out["start"] = doc_id[later[heads]], start[later[heads]]

@@ -14,11 +14,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 SLICE_BYTES = 4 << 20
 _SEGMENT = 1 << 20
+#: Longer words are hashed one by one: sums of powers modulo 2**64 can't tell some long words of two letters apart.
+LONG_WORD = 32
 _BASE = 0x9E3779B97F4A7C15 | 3  # odd, so it has an inverse modulo 2**64
 
 
@@ -105,7 +108,10 @@ def word_hashes(words: Words) -> np.ndarray:
         starts, ends = words.starts[at:to] - low, words.ends[at:to] - low
         out[at:to] = (sums[ends] - sums[starts]) * inverses[starts]
         at = to
-    return mix64(out)
+    out = mix64(out)
+    for i in np.flatnonzero(words.ends - words.starts > LONG_WORD).tolist():
+        out[i] = xxhash.xxh3_64_intdigest(words.data[words.starts[i] : words.ends[i]].tobytes())
+    return out
 
 
 def shingle_hashes(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
