@@ -123,6 +123,36 @@ KINDS = (
 )
 
 
+#: Spans that are walked through at a time. A walk copies its list at every step, so long lists are cut up.
+CHUNK = 256
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _walk(items: Column, after: Callable[[Column, Column], Column], step: Callable[[Column, Column], Column]) -> Column:
+    """``step(chunk, at)`` of each chunk of ``items``, of which there is one at least.
+
+    ``at`` is 0 for the first chunk; ``after(chunk, at)`` gives that of the next.
+    """
+    number = F.sequence(F.lit(0), F.floor((F.size(items) - 1) / CHUNK).cast("int"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("all"))
+
+    def walked(chunks: Column) -> Column:
+        begun = F.aggregate(
+            chunks,
+            start,
+            lambda done, chunk: F.struct(
+                after(chunk, done["at"]).cast("int").alias("at"), F.concat(done["all"], F.array(done["at"])).alias("all")
+            ),
+        )
+        return F.zip_with(chunks, begun["all"], step)
+
+    return _once(F.transform(number, lambda i: F.slice(items, i * CHUNK + 1, F.lit(CHUNK))), walked)
+
+
 _FOUND = "struct<start:int,end:int,value:string,near:string>"
 
 
@@ -157,9 +187,16 @@ def _matches(text: Column, pattern: str) -> Column:
         match = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"), x["near"].alias("near"))
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(match)).alias("found"))
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    walked = F.aggregate(F.filter(parts, lambda x: x["value"].isNotNull()), start, step)["found"]
-    return F.when(F.size(values) > 0, walked).otherwise(none)
+    def length(chunk: Column, at: Column) -> Column:
+        return F.aggregate(chunk, at, lambda n, x: n + x["skip"] + F.length(x["value"]))
+
+    def placed(chunk: Column, at: Column) -> Column:
+        return F.aggregate(chunk, F.struct(at.alias("at"), none.alias("found")), step)["found"]
+
+    return _once(
+        F.filter(parts, lambda x: x["value"].isNotNull()),
+        lambda found: F.when(F.size(found) > 0, F.flatten(_walk(found, length, placed))).otherwise(none),
+    )
 
 
 def _scored(text: Column, kind: Kind, order: int) -> Column:
@@ -205,17 +242,25 @@ def redact(text: Column, spans: Column) -> Column:
     Overlapping spans become one mark, of the kind that begins first. A null
     text stays null.
     """
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
 
-    def step(done: Column, x: Column) -> Column:
-        covered = x["start"] < done["at"]
-        mark = F.array(
-            F.substr(text, done["at"] + 1, x["start"] - done["at"]), F.concat(F.lit("["), F.upper(x["kind"]), F.lit("]"))
-        )
-        return F.struct(
-            F.greatest(done["at"], x["end"]).alias("at"),
-            F.when(covered, done["pieces"]).otherwise(F.concat(done["pieces"], mark)).alias("pieces"),
-        )
+    def last(chunk: Column, at: Column) -> Column:
+        return F.greatest(at, F.array_max(F.transform(chunk, lambda x: x["end"])))
+
+    def marked(chunk: Column, at: Column) -> Column:
+        # the text of a chunk is cut out first, as finding a place in a text takes as long as the text before it
+        part = F.substr(text, at + 1, last(chunk, at) - at)
+
+        def step(done: Column, x: Column, part: Column) -> Column:
+            mark = F.concat(F.substr(part, done["at"] - at + 1, x["start"] - done["at"]), F.lit("["), F.upper(x["kind"]), F.lit("]"))
+            return F.struct(
+                F.greatest(done["at"], x["end"]).alias("at"),
+                F.when(x["start"] < done["at"], done["pieces"]).otherwise(F.concat(done["pieces"], F.array(mark))).alias("pieces"),
+            )
+
+        start = F.struct(at.alias("at"), F.array().cast("array<string>").alias("pieces"))
+        return _once(part, lambda part: F.array_join(F.aggregate(chunk, start, lambda done, x: step(done, x, part))["pieces"], ""))
+
+    def whole(spans: Column) -> Column:
+        return F.concat(F.array_join(_walk(spans, last, marked), ""), F.substr(text, last(spans, F.lit(0)) + 1))
 
-    walked = F.aggregate(spans, start, step, lambda x: F.concat(F.array_join(x["pieces"], ""), F.substr(text, x["at"] + 1)))
-    return F.when(F.size(spans) > 0, walked).otherwise(text)
+    return _once(spans, lambda spans: F.when(F.size(spans) > 0, whole(spans)).otherwise(text))
