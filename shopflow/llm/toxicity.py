@@ -26,6 +26,8 @@ from shopflow.llm.words import span_hasher, text_buffers, text_slices
 
 #: Labelled documents of each class that the model is fitted on, at most.
 SAMPLE_PER_CLASS = 2000
+#: Longer texts are left out of the sample (not of the scoring), so that it fits in the driver's memory.
+SAMPLE_TEXT_BYTES = 1 << 16
 #: Words in a chain. Longer texts are several chains.
 CHAIN = 64
 FEATURE_BITS = 18
@@ -213,13 +215,14 @@ def train(docs: DataFrame, labels: DataFrame) -> Crf:
     """Fit on ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
     At most :data:`SAMPLE_PER_CLASS` documents of each class are used, those with the
-    smallest hashes of their ids, so reruns use the same. Rows without a label or a text
-    are left out.
+    smallest hashes of their ids, so reruns use the same. Rows without a label or a text, and texts over
+    :data:`SAMPLE_TEXT_BYTES`, are left out.
     """
     known = labels.where(F.col("toxic").isin(0, 1))
     chosen = [known.where(F.col("toxic") == x).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_CLASS) for x in (0, 1)]
     picked = F.broadcast(chosen[0].union(chosen[1]).select("doc_id", "toxic"))  # at most twice SAMPLE_PER_CLASS rows
-    sample = docs.select("doc_id", "text").where("text is not null").join(picked, "doc_id").toArrow().sort_by("doc_id")
+    short = F.octet_length("text") <= SAMPLE_TEXT_BYTES
+    sample = docs.select("doc_id", "text").where(short).join(picked, "doc_id").toArrow().sort_by("doc_id")
     return fit(sample.column("text").combine_chunks(), sample.column("toxic").to_numpy() == 1)
 
 
