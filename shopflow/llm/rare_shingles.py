@@ -44,11 +44,14 @@ def _shingles(texts: DataFrame, size: int) -> DataFrame:
 
 
 def _documents(apart: DataFrame, sets: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """``doc_id, n, shared``: its number of shingles, and those that others of ``apart`` have too, rarest first."""
+    """``doc_id, n, shared``: its number of shingles, and those that others of ``apart`` have too, rarest first.
+
+    A shingle's number begins with how many documents have it, so that numbers are in order of rarity.
+    """
     shingles = keep(_shingles(texts.join(apart, "doc_id", "left_semi").select("doc_id", "text"), size), "shingles")
     often = shingles.groupBy("shingle").agg(F.count("*").alias("often")).where("often > 1")
-    shared = F.sort_array(F.collect_list(F.struct("often", "shingle")))
-    found = shingles.join(often, "shingle").groupBy("doc_id").agg(F.transform(shared, lambda x: x["shingle"]).alias("shared"))
+    number = F.shiftleft(F.least("often", F.lit((1 << 20) - 1)), 43).bitwiseOR(F.col("shingle").bitwiseAND(F.lit((1 << 43) - 1)))
+    found = shingles.join(often, "shingle").groupBy("doc_id").agg(F.sort_array(F.collect_list(number)).alias("shared"))
     return keep(found.join(sets.select("doc_id", F.col("n_shingles").alias("n")), "doc_id"), "documents")
 
 
@@ -74,11 +77,15 @@ def links_across(
     rare = F.slice("shared", 1, F.greatest(F.size("shared") - least + 1, F.lit(0)).cast("int"))
     rows = docs.select("doc_id", "n", F.size("shared").alias("common"), F.posexplode(rare).alias("at", "group"))
     rows = rows.where(enough(F.col("common") - F.col("at"), F.col("n"), least)).join(homes, "doc_id")
+    sizes_in = rows.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("smallest"))
+    rows = rows.join(sizes_in.where("low < high").select("group", "smallest"), "group")
+    rows = rows.where(enough(F.col("common") - F.col("at"), F.col("n"), F.greatest("smallest", least)))
     groups = rows.groupBy("group").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"), F.min("n").alias("least"),
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"),
         F.min(F.struct(1 - F.col("common") / F.col("n"), "doc_id"))["doc_id"].alias("leader"),
     )
-    rows = keep(rows.drop("component").join(groups.where("low < high").drop("low", "high"), "group"), "groups")
+    rows = rows.select("group", "doc_id", "n", "common", "smallest").join(groups.where("low < high").drop("low", "high"), "group")
+    rows = keep(rows, "groups")
 
     def compared(pairs: DataFrame, homes: DataFrame, tried: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
         """The pairs of different components that may be similar and weren't ``tried``, and those that are."""
@@ -100,24 +107,25 @@ def links_across(
         joined = joined.select(F.col("node").alias("component"), F.col("component").alias("joined"))
         homes = keep(homes.join(joined, "component", "left").select("doc_id", F.coalesce("joined", "component").alias("component")), "apart")
 
-    ahead = docs.join(homes, "doc_id").select(
-        F.col("doc_id").alias("leader"), F.col("n").alias("leader_n"), F.col("shared").alias("leader_shared"), F.col("component").alias("led_by")
-    )
-    led = led.join(homes, "doc_id").join(ahead.select("leader", "led_by"), "leader")
-    apart = led.where("component <> led_by").select("group").distinct()
-    led = led.join(apart, "group", "left_semi").join(docs.select("doc_id", "shared"), "doc_id").join(ahead.drop("led_by"), "leader")
-    with_leader = F.col("common") - F.size(F.array_except("shared", "leader_shared"))
-    largest = F.floor(with_leader * (100 + percent) / percent) - F.col("n")  # partner, if all that they share is the leader's
-    lacking = F.array_except(F.slice("shared", F.col("at") + 2, F.size("shared")), F.col("leader_shared"))
-    led = keep(led.select("group", "doc_id", "component", "led_by", "n", "least", "leader_n", largest.alias("largest"), lacking.alias("lacking")), "led")
-
-    parts = led.select("group", "doc_id", "component", F.explode("lacking").alias("part"))
-    several = parts.groupBy("group", "part").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    parts = keep(parts.join(several, ["group", "part"], "left_semi"), "parts")
-    one, two = (parts.select("group", "part", F.col("doc_id").alias(x), F.col("component").alias(f"{x}_in")) for x in ("one", "two"))
-    sharing = one.join(two, ["group", "part"]).where("one < two AND one_in <> two_in").select("one", "two")
-    near = led.where("component <> led_by AND largest >= least").select("group", F.col("doc_id").alias("one"), "component", "largest")
-    smaller = led.where("n < leader_n").select("group", F.col("doc_id").alias("two"), F.col("component").alias("two_in"), "n")
-    smaller = near.join(smaller, "group").where("n <= largest AND component <> two_in").select("one", "two")
+    # what documents share that their leader lacks, once for each leader, however many groups it leads
+    home = homes.select(F.col("doc_id").alias("leader"), F.col("component").alias("led_by"))
+    led = led.join(homes, "doc_id").join(home, "leader")
+    led = led.join(led.where("component <> led_by").select("group").distinct(), "group", "left_semi")
+    led = led.groupBy("leader", "doc_id", "component", "led_by", "n", "common").agg(F.min("group").alias("group"), F.min("smallest").alias("smallest"))
+    ahead = docs.select(F.col("doc_id").alias("leader"), F.col("n").alias("leader_n"), F.col("shared").alias("leader_shared"))
+    lacking = F.array_except("shared", "leader_shared")
+    led = led.join(docs.select("doc_id", "shared"), "doc_id").join(ahead, "leader").withColumn("lacking", lacking)
+    largest = F.floor((F.col("common") - F.size("lacking")) * (100 + percent) / percent) - F.col("n")  # partner, if they share no more
+    rest = F.filter("lacking", lambda x: x > F.col("group")).alias("lacking")
+    led = keep(led.select("leader", "doc_id", "component", "led_by", "n", "smallest", "leader_n", largest.alias("largest"), rest), "led")
+
+    parts = led.select("leader", "doc_id", "component", F.explode("lacking").alias("part"))
+    several = parts.groupBy("leader", "part").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    parts = keep(parts.join(several, ["leader", "part"], "left_semi"), "parts")
+    one, two = (parts.select("leader", "part", F.col("doc_id").alias(x), F.col("component").alias(f"{x}_in")) for x in ("one", "two"))
+    sharing = one.join(two, ["leader", "part"]).where("one < two AND one_in <> two_in").select("one", "two")
+    near = led.where("component <> led_by AND largest >= smallest").select("leader", F.col("doc_id").alias("one"), "component", "largest")
+    smaller = led.where("n < leader_n").select("leader", F.col("doc_id").alias("two"), F.col("component").alias("two_in"), "n")
+    smaller = near.join(smaller, "leader").where("n <= largest AND component <> two_in").select("one", "two")
     _, more = compared(sharing.union(smaller), homes, tried)
     return found.union(more)

@@ -223,7 +223,10 @@ def train(docs: DataFrame, labels: DataFrame) -> Crf:
     picked = F.broadcast(chosen[0].union(chosen[1]).select("doc_id", "toxic"))  # at most twice SAMPLE_PER_CLASS rows
     short = F.octet_length("text") <= SAMPLE_TEXT_BYTES
     sample = docs.select("doc_id", "text").where(short).join(picked, "doc_id").toArrow().sort_by("doc_id")
-    return fit(sample.column("text").combine_chunks(), sample.column("toxic").to_numpy() == 1)
+    model = fit(sample.column("text").combine_chunks(), sample.column("toxic").to_numpy() == 1)
+    del sample
+    pa.default_memory_pool().release_unused()  # later jobs share the driver's memory
+    return model
 
 
 def score(docs: DataFrame, model: Crf) -> DataFrame:
