@@ -60,6 +60,12 @@ def is_present(c: Column | str) -> Column:
     return c.isNotNull() & (c != F.lit(""))
 
 
+def id_list(c: Column | str) -> Column:
+    """The ids of a comma-separated list, in order: trimmed pieces of digits that fit a bigint."""
+    pieces = F.transform(F.split(_col(c), ","), lambda p: F.trim(p))
+    return F.array_compact(F.transform(pieces, lambda p: F.when(p.rlike(DIGITS_PATTERN), p.try_cast("bigint"))))
+
+
 def has_bad_piece(c: Column | str) -> Column:
     """True when a comma-separated piece, trimmed, is non-empty and not all ASCII digits."""
     c = _col(c)

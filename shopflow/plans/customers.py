@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.operators import activity, attribution, purchases
+from shopflow.operators import activity, attribution, profiles, purchases, sales
 from shopflow.operators.ads import parse_ad_log
 from shopflow.session import use_utc
 from shopflow.sources.tables import read_table
@@ -61,3 +61,26 @@ def category_top_products(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 def recommend_products(spark: SparkSession, data_dir: str, cut: dt.datetime = purchases.CUT) -> DataFrame:
     """Ten products for every buyer that it has not ordered yet."""
     return purchases.recommend_products(_read(spark, data_dir, "purchases"), cut)
+
+
+def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, payments, revenue and buyers of every day, compared with the week before."""
+    return sales.daily_sales(_read(spark, data_dir, "purchases"))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str, cut: dt.datetime = purchases.CUT) -> DataFrame:
+    """Pieces of each product to expect on each of the next seven days."""
+    return sales.demand_forecast(_read(spark, data_dir, "purchases"), cut)
+
+
+def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All that visits, ad clicks and purchases tell about each user, in one row."""
+    users, visits, cities, log, bought = (
+        _read(spark, data_dir, name) for name in ("user_info", "user_visit_info", "city_info", "ad_log", "purchases")
+    )
+    return profiles.user_profiles(users, visits, cities, parse_ad_log(log), bought)
+
+
+def customer_segments(spark: SparkSession, data_dir: str, segments: int = 10) -> DataFrame:
+    """Buyers in segments by the categories that they order from."""
+    return profiles.customer_segments(_read(spark, data_dir, "purchases"), segments)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shopflow.operators import categories as cat
 from shopflow.operators import pages as pg
 from shopflow.operators import products as prd
+from shopflow.operators import profiles
 from shopflow.operators import sessions as ses
 from shopflow.operators import tasks as tsk
 from shopflow.operators import visits as vis
@@ -289,3 +290,17 @@ def warehouse_reports(
         kept = sinks.read_per_task(spark, f"{folder}/{report}", rows.schema)
         stored.append(kept.select("task_id", F.lit(report).alias("report"), item.alias("item"), F.col(value).alias("value")))
     return stored[0].union(stored[1]).union(stored[2])
+
+
+def visit_facts(spark: SparkSession, data_dir: str, database: str = "shopflow_warehouse") -> DataFrame:
+    """The managed table ``visit_facts`` of ``database``, made anew: every visit action once, typed, with its city and user.
+
+    Actions without a valid time go to ``visit_facts_untimed``. A rerun replaces both tables.
+    """
+    use_utc(spark)
+    visits, users, cities = (read_table(spark, data_dir, name) for name in ("user_visit_info", "user_info", "city_info"))
+    if not spark.catalog.databaseExists(database):
+        spark.sql(f"CREATE DATABASE `{database}` LOCATION '{new_run_folder(spark, 'warehouse')}'")
+    sinks.replace_managed_table(spark, profiles.untimed_visits(visits), database, "visit_facts_untimed")
+    sinks.replace_managed_table(spark, profiles.visit_facts(visits, users, cities), database, "visit_facts")
+    return spark.table(f"`{database}`.`visit_facts`")

@@ -49,6 +49,10 @@ def _expand(text: str, src: str = "", by: str = "") -> str:
             return _id_list("pay_category_ids")
         if name == "order_ids":
             return _id_list("order_category_ids")
+        if name == "pay_products":
+            return _id_list("pay_product_ids")
+        if name == "order_products":
+            return _id_list("order_product_ids")
         body = _strip_comments((HERE / f"{_FRAGMENTS[name]}.sql").read_text())
         if source is None:
             return _expand(body)

@@ -15,7 +15,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators import ads
+from shopflow.operators import ads, billing
 from shopflow.operators.blacklist import arrival_window_trend, blacklist_effect_daily as _effect
 from shopflow.schemas import TABLES
 from shopflow.session import new_run_folder, use_utc
@@ -88,6 +88,13 @@ def ad_click_stream(spark: SparkSession, data_dir: str, threshold: int = ads.DEF
     return run_ad_stream(spark, data_dir, threshold, ()).admitted_clicks()
 
 
+def billable_ad_clicks(
+    spark: SparkSession, data_dir: str, pause_seconds: int = 30, threshold: int = ads.DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Admitted clicks per day and ad, and how many of them the advertiser pays for."""
+    return billing.billable_ad_clicks(ad_click_stream(spark, data_dir, threshold), pause_seconds)
+
+
 def ad_stream_live_blacklist(spark: SparkSession, data_dir: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:
     """Admitted clicks of the ad stream while others ban users and lift bans."""
     return run_ad_stream(spark, data_dir, threshold, (), edited=True).admitted_clicks()

@@ -19,7 +19,7 @@ for module in (ads, customers, reports, streams, tokens):
 SLOW = {
     "ad_click_stream", "stream_blacklist", "stream_user_ad_counts", "stream_city_ad_clicks",
     "stream_city_ad_deltas", "stream_top_area_ads", "stream_ad_trend", "blacklist_effect_daily",
-    "ad_trend_arrival_window",
+    "ad_trend_arrival_window", "billable_ad_clicks",
 }
 
 
@@ -28,6 +28,8 @@ def _norm(v):
         return round(v, 9)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 
