@@ -17,7 +17,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +33,8 @@ FEATURE_BITS = 18
 #: How many times commoner in toxic texts than in clean ones a spelling must be, and by what log-likelihood.
 LIFT = 4.0
 SURPRISE = 6.0
-_SLICE = 1 << 20
+#: Text that is scored at a time, which bounds the memory of its arrays.
+_SLICE = 1 << 18
 
 
 @dataclass
@@ -256,13 +256,13 @@ def score(docs: DataFrame, model: Crf) -> DataFrame:
 def toxicity(text: Column, model: Crf) -> Column:
     """The score alone, as a column, for filtering documents where they are."""
 
-    @F.pandas_udf("double")
-    def scored(texts: pd.Series) -> pd.Series:
-        whole = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string(), from_pandas=True)], names=["text"])
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
+        whole = pa.RecordBatch.from_arrays([texts], names=["text"])
         parts = [np.zeros(0)]
         for batch in text_slices([whole], limit=_SLICE):
             found = tokens(batch.column("text"))
             parts.append(model.scores(found, model.marginals(found)[0]))
-        return pd.Series(np.concatenate(parts))
+        return pa.array(np.concatenate(parts))
 
     return scored(text)
