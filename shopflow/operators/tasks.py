@@ -11,15 +11,15 @@ malformed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.parsing import strict_date, strict_time_ms
 from shopflow.operators.categories import (
     category_counts,
     category_session_counts,
+    category_totals,
     top_categories_per_group,
-    top_sessions_of_top_categories,
 )
 from shopflow.operators.sessions import session_distribution
 from shopflow.schemas import VISIT_COLUMNS
@@ -31,36 +31,64 @@ def _date_key(d):
     return F.coalesce(d.cast("string"), F.lit(NO_DATE_KEY))
 
 
+def _age_ok():
+    return (F.col("start_age").isNull() | (F.col("_age") >= F.col("start_age"))) & (
+        F.col("end_age").isNull() | (F.col("_age") <= F.col("end_age"))
+    )
+
+
 def valid_tasks(conditions: DataFrame) -> DataFrame:
     """Rows of parsed conditions that are valid."""
     return conditions.where(F.col("valid")).drop("valid")
 
 
-def attach_tasks(rows: DataFrame, users: DataFrame, conditions: DataFrame) -> DataFrame:
-    """``rows`` (which carry ``date`` and ``user_id``) repeated once per task selecting them.
-
-    ``conditions`` is the output of ``parse_job_conditions``. A row joins every
-    user row of its ``user_id`` (copies count again), and a NULL age fails any
-    present age bound, exactly as the single-task filter does. Adds
-    ``task_id``; the helper columns are dropped again.
-    """
-    tasks = valid_tasks(conditions)
-    dated = rows.withColumn("_vdate", strict_date("date"))
-    days = dated.select("_vdate").distinct()
+def task_days(dates: DataFrame, conditions: DataFrame) -> DataFrame:
+    """``_dkey, task_id, start_age, end_age``: for each distinct ``date``, the tasks whose date range holds it."""
+    days = dates.select(strict_date("date").alias("_vdate")).distinct()
     undated = F.col("start_date").isNull() & F.col("end_date").isNull()
     after_start = F.col("start_date").isNull() | (F.col("_vdate") >= F.col("start_date"))
     before_end = F.col("end_date").isNull() | (F.col("_vdate") <= F.col("end_date"))
-    task_keys = days.join(tasks, undated | (after_start & before_end)).select(
+    return days.join(valid_tasks(conditions), undated | (after_start & before_end)).select(
         "task_id", "start_age", "end_age", _date_key(F.col("_vdate")).alias("_dkey")
     )
 
-    aged = dated.withColumn("_dkey", _date_key(F.col("_vdate"))).join(
-        users.select("user_id", F.col("age").alias("_age")), "user_id", "inner"
-    )
-    age_ok = (F.col("start_age").isNull() | (F.col("_age") >= F.col("start_age"))) & (
-        F.col("end_age").isNull() | (F.col("_age") <= F.col("end_age"))
-    )
-    return aged.join(task_keys, "_dkey", "inner").where(age_ok).select("task_id", *rows.columns)
+
+def with_age(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """``rows`` with all that a task selects by, ``_dkey`` and ``_age``: once for every user row of their ``user_id``."""
+    dated = rows.withColumn("_dkey", _date_key(strict_date("date")))
+    return dated.join(users.select("user_id", F.col("age").alias("_age")), "user_id", "inner")
+
+
+def repeat_per_task(aged: DataFrame, days: DataFrame) -> DataFrame:
+    """Rows with ``_dkey`` and ``_age`` once per task of ``days`` that selects them; adds ``task_id``.
+
+    ``days`` has a row for each date and task, so it is sent to the rows and not the rows to it.
+    """
+    kept = [c for c in aged.columns if c not in ("_dkey", "_age")]
+    return aged.join(F.broadcast(days), "_dkey", "inner").where(_age_ok()).select("task_id", *kept)
+
+
+def task_sets(days: DataFrame, users: DataFrame) -> DataFrame:
+    """``_dkey, _age, task_set, task_ids``: the tasks that select a date and age, for those that any does.
+
+    Dates and ages selected by the same tasks have the same number ``task_set``.
+    """
+    ages = users.select(F.col("age").alias("_age")).distinct()
+    chosen = days.join(ages, _age_ok()).groupBy("_dkey", "_age").agg(F.sort_array(F.collect_list("task_id")).alias("task_ids"))
+    return chosen.withColumn("task_set", F.dense_rank().over(Window.orderBy("task_ids")))
+
+
+def attach_tasks(rows: DataFrame, users: DataFrame, conditions: DataFrame, dates: DataFrame | None = None) -> DataFrame:
+    """``rows`` (which carry ``date`` and ``user_id``) repeated once per task selecting them.
+
+    ``conditions`` is the output of ``parse_job_conditions``. A row joins every
+    user row of its ``user_id`` (copies count again), and a NULL age fails any
+    present age bound, exactly as the single-task filter does. Adds
+    ``task_id``; the helper columns are dropped again. ``dates`` is a table with the
+    same dates that is cheaper to read than ``rows``, if there is one.
+    """
+    days = task_days(rows if dates is None else dates, conditions)
+    return repeat_per_task(with_age(rows, users), days).select("task_id", *rows.columns)
 
 
 def task_visits(visits: DataFrame, users: DataFrame, conditions: DataFrame) -> DataFrame:
@@ -76,7 +104,7 @@ def task_visits(visits: DataFrame, users: DataFrame, conditions: DataFrame) -> D
 def filter_visits_per_task(visits: DataFrame, users: DataFrame, conditions: DataFrame) -> DataFrame:
     """``task_id, visits, sessions, users`` per valid task, zeros for tasks keeping nothing."""
     partial = visits.groupBy("date", "user_id", "session_id").agg(F.count(F.lit(1)).alias("n"))
-    sizes = attach_tasks(partial, users, conditions).groupBy("task_id").agg(
+    sizes = attach_tasks(partial, users, conditions, visits).groupBy("task_id").agg(
         F.sum("n").alias("visits"),
         F.count_distinct("session_id").alias("sessions"),
         F.count_distinct("user_id").alias("users"),
@@ -96,7 +124,7 @@ def task_top_categories(visits: DataFrame, users: DataFrame, conditions: DataFra
     """``task_id, rank, category_id, click_count, order_count, pay_count``: top ``k`` per task."""
     counts = ["click_count", "order_count", "pay_count"]
     partial = category_counts(visits, ["date", "user_id"])
-    per_task = attach_tasks(partial, users, conditions).groupBy("task_id", "category_id").agg(
+    per_task = attach_tasks(partial, users, conditions, visits).groupBy("task_id", "category_id").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in counts]
     )
     return top_categories_per_group(per_task, ["task_id"], k)
@@ -111,7 +139,7 @@ def task_session_distribution(
         F.min(ms).alias("first_ms"), F.max(ms).alias("last_ms"), F.count(F.lit(1)).alias("n")
     )
     stats = (
-        attach_tasks(partial, users, conditions)
+        attach_tasks(partial, users, conditions, visits)
         .groupBy("task_id", "session_id")
         .agg(
             F.coalesce(F.max("last_ms") - F.min("first_ms"), F.lit(0)).cast("bigint").alias("duration_ms"),
@@ -124,11 +152,32 @@ def task_session_distribution(
 def offline_report(
     visits: DataFrame, users: DataFrame, conditions: DataFrame, categories: int = 10, sessions: int = 10
 ) -> DataFrame:
-    """``task_id, category_id, category_total, session_id, session_count, rank`` per task."""
-    partial = category_session_counts(visits, ["date", "user_id"])
-    counts = (
-        attach_tasks(partial, users, conditions)
-        .groupBy("task_id", "category_id", "session_id")
-        .agg(F.sum("touches").cast("bigint").alias("touches"))
+    """``task_id, category_id, category_total, session_id, session_count, rank`` per task.
+
+    A task takes or leaves all rows of one date and age, so rows are first counted by the set of tasks that
+    select them. Nearly every session lies in one such set. Of these sessions only the first ones of each category and
+    set can be among the first of a task, and they are picked before rows are repeated per task. Sessions in several sets all stay.
+    """
+    sets = task_sets(task_days(visits, conditions), users)
+    members = F.broadcast(sets.dropDuplicates(["task_set"]).select("task_set", F.explode("task_ids").alias("task_id")))
+    touches, session = F.sum("touches").cast("bigint").alias("touches"), ["category_id", "session_id"]
+    aged = with_age(category_session_counts(visits, ["date", "user_id"]), users).withColumnRenamed("_age", "_own_age")
+    selected = aged.join(F.broadcast(sets), (aged["_dkey"] == sets["_dkey"]) & F.col("_own_age").eqNullSafe(F.col("_age")))
+    counts = selected.groupBy("task_set", *session).agg(touches)
+
+    totals = counts.groupBy("task_set", "category_id").agg(touches).join(members, "task_set")
+    by_total = Window.partitionBy("task_id").orderBy(F.desc("category_total"), F.asc("category_id"))
+    top = category_totals(totals, ["task_id"]).withColumn("crank", F.row_number().over(by_total)).where(F.col("crank") <= categories)
+
+    placed = counts.withColumn("sets", F.count("*").over(Window.partitionBy(*session)))
+    first = Window.partitionBy("task_set", "category_id").orderBy(F.desc("touches"), F.asc("session_id"))
+    whole = placed.where("sets = 1").withColumn("first", F.row_number().over(first)).where(F.col("first") <= sessions)
+    candidates = whole.select(*counts.columns).unionByName(placed.where("sets > 1").select(*counts.columns))
+    kept = candidates.join(members, "task_set").groupBy("task_id", *session).agg(touches)
+    by_touches = Window.partitionBy("task_id", "category_id").orderBy(F.desc("touches"), F.asc("session_id"))
+    return (
+        kept.join(F.broadcast(top.drop("crank")), ["task_id", "category_id"])
+        .withColumn("rank", F.row_number().over(by_touches).cast("bigint"))
+        .where(F.col("rank") <= sessions)
+        .select("task_id", "category_id", "category_total", "session_id", F.col("touches").alias("session_count"), "rank")
     )
-    return top_sessions_of_top_categories(counts, categories, sessions, ["task_id"])
