@@ -6,8 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.operators import activity, attribution, profiles, purchases, sales
-from shopflow.operators.ads import parse_ad_log
+from shopflow.operators import activity, ads, attribution, profiles, purchases, sales
 from shopflow.session import use_utc
 from shopflow.sources.tables import read_table
 
@@ -40,7 +39,7 @@ def search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def ad_purchase_attribution(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """Clicks per ad, and the payments credited to it."""
     payments = _read(spark, data_dir, "purchases").where("kind = 'pay'")
-    return attribution.ad_credits(parse_ad_log(_read(spark, data_dir, "ad_log")), payments, days)
+    return attribution.ad_credits(ads.parse_ad_log(_read(spark, data_dir, "ad_log")), payments, days)
 
 
 def products_bought_together(spark: SparkSession, data_dir: str, min_baskets: int = 5) -> DataFrame:
@@ -78,7 +77,7 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     users, visits, cities, log, bought = (
         _read(spark, data_dir, name) for name in ("user_info", "user_visit_info", "city_info", "ad_log", "purchases")
     )
-    return profiles.user_profiles(users, visits, cities, parse_ad_log(log), bought)
+    return profiles.user_profiles(users, visits, cities, ads.parse_ad_log(log), bought)
 
 
 def customer_segments(spark: SparkSession, data_dir: str, segments: int = 10) -> DataFrame:

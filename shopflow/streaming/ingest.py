@@ -48,7 +48,7 @@ class AdLogIngest:
         )
 
     def clicks(self) -> DataFrame:
-        return read_written(self.spark, f"{self.root}/clicks", AD_CLICK)
+        return read_written(self.spark, f"{self.root}/clicks", AD_CLICK).select(*AD_CLICK_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        return read_written(self.spark, f"{self.root}/quarantine", "log_id bigint, value string, reason string")
+        return read_written(self.spark, f"{self.root}/quarantine", "log_id bigint, value string, reason string").drop("batch_id")
