@@ -133,13 +133,18 @@ def task_top_categories(visits: DataFrame, users: DataFrame, conditions: DataFra
 def task_session_distribution(
     visits: DataFrame, users: DataFrame, conditions: DataFrame, max_ms: int = 10_000, max_steps: int = 5
 ) -> DataFrame:
-    """``task_id, metric, bucket, sessions, share`` over each task's own sessions."""
+    """``task_id, metric, bucket, sessions, share`` over each task's own sessions.
+
+    The parts of a session are brought together before they are repeated per task. A task's sessions are then
+    summed up where they are, and each part is shuffled once, however many tasks there are.
+    """
     ms = strict_time_ms("action_time")
     partial = visits.groupBy("date", "user_id", "session_id").agg(
         F.min(ms).alias("first_ms"), F.max(ms).alias("last_ms"), F.count(F.lit(1)).alias("n")
     )
+    together = with_age(partial, users).repartition("session_id")
     stats = (
-        attach_tasks(partial, users, conditions, visits)
+        repeat_per_task(together, task_days(visits, conditions))
         .groupBy("task_id", "session_id")
         .agg(
             F.coalesce(F.max("last_ms") - F.min("first_ms"), F.lit(0)).cast("bigint").alias("duration_ms"),
@@ -163,7 +168,8 @@ def offline_report(
     touches, session = F.sum("touches").cast("bigint").alias("touches"), ["category_id", "session_id"]
     aged = with_age(category_session_counts(visits, ["date", "user_id"]), users).withColumnRenamed("_age", "_own_age")
     selected = aged.join(F.broadcast(sets), (aged["_dkey"] == sets["_dkey"]) & F.col("_own_age").eqNullSafe(F.col("_age")))
-    counts = selected.groupBy("task_set", *session).agg(touches)
+    # all that is asked of single sessions below finds them in one place, so they are shuffled once for it
+    counts = selected.repartition("session_id").groupBy("task_set", *session).agg(touches)
 
     totals = counts.groupBy("task_set", "category_id").agg(touches).join(members, "task_set")
     by_total = Window.partitionBy("task_id").orderBy(F.desc("category_total"), F.asc("category_id"))
