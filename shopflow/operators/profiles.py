@@ -11,9 +11,17 @@ from shopflow.functions.parsing import id_list, strict_time_ms
 from shopflow.operators.categories import action_kind, category_session_counts, category_totals
 
 
+def _once(rows: DataFrame) -> DataFrame:
+    """The distinct ``rows``, dealt out before repeats are looked for.
+
+    Hardly any row is a repeat, so a task that reads a large file would otherwise hold nearly all of its rows in memory.
+    """
+    return rows.repartition(*rows.columns).distinct()
+
+
 def untimed_visits(visits: DataFrame) -> DataFrame:
     """The distinct visit rows without a valid action time, which :func:`visit_facts` leaves out."""
-    return visits.where(strict_time_ms("action_time").isNull()).distinct()
+    return _once(visits.where(strict_time_ms("action_time").isNull()))
 
 
 def _ids(kind: Column, clicked: str, ordered: str, paid: str) -> Column:
@@ -37,7 +45,7 @@ def visit_facts(visits: DataFrame, users: DataFrame, cities: DataFrame) -> DataF
     """
     kind = action_kind()
     ts = F.timestamp_millis(strict_time_ms("action_time"))
-    actions = visits.where(strict_time_ms("action_time").isNotNull()).distinct().select(
+    actions = _once(visits.where(strict_time_ms("action_time").isNotNull())).select(
         ts.alias("action_ts"),
         F.to_date(ts).alias("day"),
         "user_id",
