@@ -5,7 +5,8 @@ import glob
 
 from pyspark.sql import functions as F
 
-from shopflow.operators.blacklist import ban_batches, reaching, user_ad_totals
+from shopflow.operators.blacklist import ban_batches, busy_users, reaching, user_ad_totals
+from shopflow.operators.ads import classify_ad_log, parse_ad_log, rejected_ad_lines
 from shopflow.schemas import AD_BLACKLIST, AD_LOG
 from shopflow.streaming.ad_stream import AdStream
 
@@ -37,3 +38,30 @@ def test_a_micro_batch_writes_few_count_files_for_each_day(spark, scratch):
     files = glob.glob(f"{stream.tables.path('user_ad_counts')}/**/*.parquet", recursive=True)
     assert 3 <= len(files) <= 3 * spark.sparkContext.defaultParallelism
     assert stream.user_ad_counts().agg(F.sum("clicks")).first()[0] == 3000
+
+
+def test_only_users_with_many_clicks_are_counted_by_day_and_ad(spark):
+    clicks = spark.createDataFrame([("often",)] * 3 + [("before",)] + [("seldom",)] * 2, "user_id string")
+    before = spark.createDataFrame([("before", 1), ("before", 1), ("seldom", 0)], "user_id string, clicks bigint")
+    assert sorted(r.user_id for r in busy_users(clicks, before, 3).collect()) == ["before", "often"]
+
+
+def test_a_click_stream_shuffles_and_keeps_no_clicks_of_other_users(spark, scratch, monkeypatch):
+    start = dt.datetime(2026, 3, 2)
+    ms = int(start.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    log = [(i, start, f"{ms} N a {'often' if i % 100 == 0 else i} 1") for i in range(2000)]
+    counted = []
+    monkeypatch.setattr("shopflow.streaming.ad_stream.user_ad_totals", lambda clicks, before: counted.append(clicks.count()) or user_ad_totals(clicks, before))
+    stream = AdStream(spark, f"{scratch}/out", spark.createDataFrame([], AD_BLACKLIST), 20, reports=())
+    stream.process_batch(spark.createDataFrame(log, AD_LOG), 0)
+    assert counted == [20]
+    assert [r.user_id for r in stream.blacklist_now().collect()] == ["often"]
+
+
+def test_messages_chosen_by_their_text_are_those_that_parse(spark):
+    times = ["1", "", "x", "+1", " 1", "1\n", "253402300799999", "253402300800000", "999999999999999", "1234567890123456", "٣"]
+    values = [f"{time}{rest}" for time in times for rest in ("", " N a u", " N a u ", " N a u 1", "    ", " N a u 1 more", "\nN a u 1 2")] + [None]
+    log = spark.createDataFrame(list(enumerate(values)), "log_id bigint, value string")
+    reasons = {r.log_id: r.reason for r in classify_ad_log(log).collect()}
+    assert sorted(r.log_id for r in parse_ad_log(log).collect()) == [i for i, reason in reasons.items() if reason is None]
+    assert {r.log_id: r.reason for r in rejected_ad_lines(log).collect()} == {i: reason for i, reason in reasons.items() if reason}
