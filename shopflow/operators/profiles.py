@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -115,6 +118,10 @@ def user_profiles(users: DataFrame, visits: DataFrame, cities: DataFrame, clicks
     return merged.where("known").drop("known")
 
 
+#: How many k-means runs share the cluster at a time; each keeps a copy of the buyers' vectors.
+PARALLEL_RUNS = 4
+
+
 def customer_segments(purchases: DataFrame, segments: int = 10, starts: int = 8) -> DataFrame:
     """``user_id, segment, category_id``: buyers grouped by the categories that they order from.
 
@@ -133,7 +140,14 @@ def customer_segments(purchases: DataFrame, segments: int = 10, starts: int = 8)
     share = F.transform(F.lit(categories).cast("array<bigint>"), lambda c: F.coalesce(F.try_element_at("held", c), F.lit(0)) / F.col("all"))
     profiles = users.select("user_id", share.alias("shares"), array_to_vector(share).alias("features")).persist()
     try:
-        models = [KMeans(k=segments, seed=seed, maxIter=100, tol=1e-6).fit(profiles) for seed in range(starts)]
+        # given the vectors alone, KMeans keeps them as it needs them, and doesn't unpack the stored profiles in every step
+        vectors = profiles.select("features")
+
+        def fit(seed: int) -> KMeansModel:
+            return KMeans(k=segments, seed=seed, maxIter=100, tol=1e-6).fit(vectors)
+
+        with ThreadPool(PARALLEL_RUNS) as pool:
+            models = pool.map(inheritable_thread_target(purchases.sparkSession)(fit), range(starts))
         best = min(models, key=lambda m: (m.summary.clusterSizes.count(0), m.summary.trainingCost))
         sizes = best.summary.clusterSizes
     finally:

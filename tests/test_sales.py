@@ -87,6 +87,20 @@ def test_fewer_kinds_of_buyers_than_segments(spark):
     assert profiles.customer_segments(purchases(spark, rows).where("false")).collect() == []
 
 
+def test_buyers_are_handed_to_kmeans_as_plain_vectors(spark, monkeypatch):
+    handed, fit = [], profiles.KMeans.fit
+
+    def record(estimator, rows):
+        handed.append((rows.columns, rows.storageLevel.useMemory))
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(profiles.KMeans, "fit", record)
+    rows = [(None, "order", user, CUT, 1, [1 + user % 2], []) for user in range(9)]
+    assert len(profiles.customer_segments(purchases(spark, rows)).collect()) == 9
+    # rows that are already stored would be unpacked again in every step of every run
+    assert handed == [(["features"], False)] * 8
+
+
 def _kmeans_cost(points, rng):
     centres, before = points[rng.choice(len(points), 10, replace=False)], None
     while True:
