@@ -65,3 +65,30 @@ def test_messages_chosen_by_their_text_are_those_that_parse(spark):
     reasons = {r.log_id: r.reason for r in classify_ad_log(log).collect()}
     assert sorted(r.log_id for r in parse_ad_log(log).collect()) == [i for i, reason in reasons.items() if reason is None]
     assert {r.log_id: r.reason for r in rejected_ad_lines(log).collect()} == {i: reason for i, reason in reasons.items() if reason}
+
+
+def test_a_micro_batch_reads_its_messages_twice_at_most(spark, scratch):
+    start = dt.datetime(2026, 3, 2)
+    ms = int(start.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    log = spark.createDataFrame([(i, start, f"{ms} N a u{i % 7} 1") for i in range(300)], AD_LOG)
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    stream = AdStream(spark, f"{scratch}/out", spark.createDataFrame([], AD_BLACKLIST), 20)
+    stream.process_batch(log.mapInArrow(count, AD_LOG), 0)
+    assert stream.admitted_clicks().count() == 300
+    assert read.value <= 2 * 300  # once for those that don't parse, once for the clicks
+
+
+def test_clicks_after_a_ban_in_the_same_micro_batch_are_left_out(spark, scratch):
+    start = dt.datetime(2026, 3, 2)
+    ms = int(start.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    log = [(i, start + dt.timedelta(seconds=5 * i), f"{ms} N a u 1") for i in range(6)]
+    stream = AdStream(spark, f"{scratch}/out", spark.createDataFrame([], AD_BLACKLIST), 3)
+    stream.process_batch(spark.createDataFrame(log, AD_LOG), 0)
+    assert sorted(r.log_id for r in stream.admitted_clicks().collect()) == [0, 1, 2]
+    assert [r.clicks for r in stream.user_ad_counts().collect()] == [r.clicks for r in stream.city_ad_totals().collect()] == [3]
